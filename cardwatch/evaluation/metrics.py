@@ -14,7 +14,7 @@ from cardwatch.operators.sampling import lowest_n_per_group
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num / den)
+    return F.try_divide(num, den)
 
 
 def confusion_counts(df: DataFrame, label: str, prediction: str, by: list[str]) -> DataFrame:
@@ -84,19 +84,19 @@ def roc_auc(df: DataFrame, label: str = "tx_fraud", score: str = "probability",
     counts = df.where(F.col(score).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_fraud")
     )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_area") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.try_divide(F.col("_area"), F.col("_p") * F.col("_n")))
     return counts.join(agg.select(*by, auc.alias("roc_auc")), by, "left").select(*by, "n", "n_fraud", "roc_auc")
 
 
 def _pr_points(df: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
     curve = score_curve(df, label, score, by)
-    recall = F.col("cum_pos") / F.col("n_pos")
-    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    recall = F.try_divide(F.col("cum_pos"), F.col("n_pos"))
+    precision = F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
     prev_pos = F.col("cum_pos") - F.col("pos")
     prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
-    prev_recall = prev_pos / F.col("n_pos")
+    prev_recall = F.try_divide(prev_pos, F.col("n_pos"))
     # the curve starts at recall 0 with the first point's precision
-    prev_precision = F.when(prev_all > 0, prev_pos / prev_all).otherwise(precision)
+    prev_precision = F.when(prev_all > 0, F.try_divide(prev_pos, prev_all)).otherwise(precision)
     return curve.select(
         *by, "n_pos", recall.alias("r"), precision.alias("p"),
         prev_recall.alias("r0"), prev_precision.alias("p0"),

@@ -189,8 +189,8 @@ def interval_join(
     """Facts matched to the windows of their entity with ``start <= day < end``.
 
     The entity is an equality key, so Spark plans a hash or sort-merge join and
-    applies the range as a join condition; hot entities of ``facts`` are joined
-    against a broadcast of their windows.
+    applies the range as a join condition.  Payments of the ``hot`` entities (see
+    ``hot_keys``) are joined against a broadcast of their windows, counted first.
     """
     w = windows.withColumnRenamed(window_key, "_wkey")
     f = facts.withColumn("_fday", fact_day)
@@ -199,8 +199,6 @@ def interval_join(
     def _join(a: DataFrame, b: DataFrame) -> DataFrame:
         return a.join(b, (a[fact_key] == b["_wkey"]) & cond, "inner")
 
-    if hot is None:
-        hot = hot_keys(facts, fact_key)
     if not hot:
         out = _join(f, w)
     else:

@@ -36,12 +36,20 @@ def tx_day(tx: DataFrame):
     return F.to_date(F.col("tx_datetime"))
 
 
-def incident_matches(tx: DataFrame, incidents: DataFrame) -> DataFrame:
-    """One row per (tx_id, incident_id) whose entity and window hold the payment."""
+def _hot(hot: dict | None, key: str) -> list:
+    return (hot or {}).get(key, [])
+
+
+def incident_matches(tx: DataFrame, incidents: DataFrame, hot: dict | None = None) -> DataFrame:
+    """One row per (tx_id, incident_id) whose entity and window hold the payment.
+
+    ``hot`` maps a key column to its hot keys (see ``joins.hot_keys_by_column``);
+    their payments are matched against a broadcast of their windows.
+    """
     out = []
     for kind, key in (("terminal", "terminal_id"), ("customer", "customer_id")):
         w = windows_of(incidents, kind).select("incident_id", "kind", "entity_id", "start_date", "end_date")
-        m = interval_join(tx.select("tx_id", key, "tx_datetime"), w, key, tx_day(tx))
+        m = interval_join(tx.select("tx_id", key, "tx_datetime"), w, key, tx_day(tx), hot=_hot(hot, key))
         out.append(m.select("tx_id", "incident_id", "kind", "entity_id"))
     return out[0].unionByName(out[1]).dropDuplicates(["tx_id", "incident_id"])
 
@@ -50,14 +58,16 @@ def flag_high_amount(tx: DataFrame, threshold: float = HIGH_AMOUNT) -> DataFrame
     return tx.withColumn("flag_amount", (F.col("tx_amount") > F.lit(threshold)).cast("int"))
 
 
-def terminal_window_ids(tx: DataFrame, incidents: DataFrame) -> DataFrame:
+def terminal_window_ids(tx: DataFrame, incidents: DataFrame, hot: dict | None = None) -> DataFrame:
     """Distinct tx_id of payments inside a compromise window of their terminal."""
     w = windows_of(incidents, "terminal").select("entity_id", "start_date", "end_date")
-    m = interval_join(tx.select("tx_id", "terminal_id", "tx_datetime"), w, "terminal_id", tx_day(tx))
+    m = interval_join(tx.select("tx_id", "terminal_id", "tx_datetime"), w, "terminal_id", tx_day(tx),
+                      hot=_hot(hot, "terminal_id"))
     return m.select("tx_id").distinct()
 
 
-def customer_window_hits(tx: DataFrame, incidents: DataFrame, one_in: int = 3, seed: int = 0) -> DataFrame:
+def customer_window_hits(tx: DataFrame, incidents: DataFrame, one_in: int = 3, seed: int = 0,
+                         hot: dict | None = None) -> DataFrame:
     """The draws of rule 3: (start_date, tx_id) pairs.
 
     Per window start date, the pool is the distinct payments of the cards with a
@@ -65,29 +75,32 @@ def customer_window_hits(tx: DataFrame, incidents: DataFrame, one_in: int = 3, s
     with the lowest ``u(seed, 'hit', start_date, tx_id)``.
     """
     w = windows_of(incidents, "customer").select("entity_id", "start_date", "end_date")
-    m = interval_join(tx.select("tx_id", "customer_id", "tx_datetime"), w, "customer_id", tx_day(tx))
+    m = interval_join(tx.select("tx_id", "customer_id", "tx_datetime"), w, "customer_id", tx_day(tx),
+                      hot=_hot(hot, "customer_id"))
     pool = m.select("start_date", "tx_id").distinct()
     draw = keyed_uniform(seed, "hit", F.col("start_date"), F.col("tx_id"))
     return lowest_share_per_group(pool, ["start_date"], draw, "tx_id", one_in)
 
 
-def label_customer_windows(tx: DataFrame, incidents: DataFrame, factor: float = AMOUNT_FACTOR) -> DataFrame:
+def label_customer_windows(tx: DataFrame, incidents: DataFrame, factor: float = AMOUNT_FACTOR,
+                           hot: dict | None = None) -> DataFrame:
     """Per payment: ``hits`` (draws holding it), ``flag_customer`` and the multiplied ``amount``."""
-    hits = customer_window_hits(tx, incidents).groupBy("tx_id").agg(F.count(F.lit(1)).cast("int").alias("hits"))
+    hits = customer_window_hits(tx, incidents, hot=hot).groupBy("tx_id").agg(F.count(F.lit(1)).cast("int").alias("hits"))
     out = tx.join(hits, "tx_id", "left").withColumn("hits", F.coalesce(F.col("hits"), F.lit(0)))
     return out.withColumn("flag_customer", (F.col("hits") > 0).cast("int")).withColumn(
         "amount", F.col("tx_amount") * F.pow(F.lit(factor), F.col("hits"))
     )
 
 
-def label_fraud(tx: DataFrame, incidents: DataFrame, threshold: float = HIGH_AMOUNT) -> DataFrame:
+def label_fraud(tx: DataFrame, incidents: DataFrame, threshold: float = HIGH_AMOUNT,
+                hot: dict | None = None) -> DataFrame:
     """All three rules on deduplicated payments, with ``scenario`` and ``rule_fraud``.
 
     The flag tables are keyed by tx_id like the payments, so the joins reuse one
     hash partitioning on tx_id.
     """
-    term = terminal_window_ids(tx, incidents).withColumn("flag_terminal", F.lit(1))
-    out = label_customer_windows(flag_high_amount(tx, threshold), incidents)
+    term = terminal_window_ids(tx, incidents, hot).withColumn("flag_terminal", F.lit(1))
+    out = label_customer_windows(flag_high_amount(tx, threshold), incidents, hot=hot)
     out = out.join(term, "tx_id", "left").withColumn("flag_terminal", F.coalesce("flag_terminal", F.lit(0)))
     scenario = (
         F.when(F.col("flag_customer") == 1, 3)

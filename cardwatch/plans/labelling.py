@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.operators import labels
 from cardwatch.operators.dedupe import dedupe_by_key
+from cardwatch.operators.joins import hot_keys_by_column
 from cardwatch.sources.tables import read_table
 
 
@@ -15,8 +16,15 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_by_key(read_table(spark, data_dir, "card_tx"), "tx_id")
 
 
+def _hot(spark: SparkSession, data_dir: str) -> dict:
+    """Hot cards and terminals, counted on a two-column scan of the raw payments."""
+    raw = read_table(spark, data_dir, "card_tx").select("customer_id", "terminal_id")
+    return hot_keys_by_column(raw, ["customer_id", "terminal_id"])
+
+
 def tx_in_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.incident_matches(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    return labels.incident_matches(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                                   _hot(spark, data_dir))
 
 
 def label_high_amount(spark: SparkSession, data_dir: str, threshold: float = labels.HIGH_AMOUNT) -> DataFrame:
@@ -26,25 +34,28 @@ def label_high_amount(spark: SparkSession, data_dir: str, threshold: float = lab
 
 def label_terminal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _payments(spark, data_dir)
-    ids = labels.terminal_window_ids(tx, read_table(spark, data_dir, "incidents")).withColumn("flag_terminal", F.lit(1))
+    ids = labels.terminal_window_ids(tx, read_table(spark, data_dir, "incidents"), _hot(spark, data_dir))
+    ids = ids.withColumn("flag_terminal", F.lit(1))
     return tx.select("tx_id").join(ids, "tx_id", "left").select(
         "tx_id", F.coalesce(F.col("flag_terminal"), F.lit(0)).alias("flag_terminal")
     )
 
 
 def customer_window_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.customer_window_hits(_payments(spark, data_dir), read_table(spark, data_dir, "incidents")).select(
-        "start_date", "tx_id"
-    )
+    hits = labels.customer_window_hits(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                                       hot=_hot(spark, data_dir))
+    return hits.select("start_date", "tx_id")
 
 
 def label_customer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = labels.label_customer_windows(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    out = labels.label_customer_windows(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                                        hot=_hot(spark, data_dir))
     return out.select("tx_id", "hits", "flag_customer", "amount")
 
 
 def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.label_fraud(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    return labels.label_fraud(_payments(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                              hot=_hot(spark, data_dir))
 
 
 def label_fraud(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
