@@ -54,7 +54,7 @@ def card_precision_at_k(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
 def bootstrap_resample(spark: SparkSession, data_dir: str, replicates: int = bootstrap.REPLICATES,
                        seed: int = bootstrap.SEED) -> DataFrame:
     rows = _scores(spark, data_dir).where(F.col("prediction").isNotNull()).select("model", "tx_id")
-    drawn = bootstrap.resample(rows, "model", "tx_id", replicates, seed)
+    drawn = bootstrap.resample(rows, "model", "tx_id", replicates, seed, columns=["tx_id"])
     return drawn.select("model", F.col("replicate").cast("int").alias("replicate"), "draw", "tx_id")
 
 

@@ -235,7 +235,8 @@ def compare_models(spark: SparkSession, data_dir: str, replicates: int = bootstr
     paired = logistic.select("tx_id", "tx_fraud", F.col("prediction").alias("pred_l")).join(
         forest.select("tx_id", F.col("prediction").alias("pred_f")), "tx_id"
     ).withColumn("model", F.lit("paired"))
-    drawn = bootstrap.resample(paired, "model", "tx_id", replicates, bootstrap.SEED, "pair")
+    drawn = bootstrap.resample(paired, "model", "tx_id", replicates, bootstrap.SEED, "pair",
+                               columns=["tx_fraud", "pred_l", "pred_f"])
     y = F.col("tx_fraud") == 1
     per_rep = drawn.groupBy("replicate").agg(
         *[F.count_if(y & (F.col(p) == 1.0)).alias(f"tp_{m}") for m, p in (("l", "pred_l"), ("f", "pred_f"))],

@@ -53,18 +53,23 @@ def non_null_payloads(messages: DataFrame) -> DataFrame:
 
 
 def classify_features(messages: DataFrame) -> DataFrame:
-    """Every feature message with its typed columns and ``reason`` (null for good messages)."""
-    text = payloads.bytes_to_text(F.col("value"))
-    values, malformed, bad = payloads.parse_numeric_payload(text, FEATURE_PAYLOAD_FIELDS)
-    reason = (
+    """Every feature message with its typed columns and ``reason`` (null for good messages).
+
+    The reason is computed inside the parsed struct, so a filter on it reads one
+    field of one expression.
+    """
+    raw = payloads.bytes_to_text(F.col("value"))
+    p = payloads.parse_numeric_payload(raw, FEATURE_PAYLOAD_FIELDS)
+    checked = F.transform(F.array(p), lambda s: F.struct(
         F.when(F.col("value").isNull(), "null_value")
-        .when(malformed, "malformed")
-        .when(bad, "bad_field")
-    )
-    cols = [values[field].alias(col) for field, col in FEATURE_COLUMNS.items()]
+        .when(s["malformed"], "malformed")
+        .when(s["bad_field"], "bad_field").alias("reason"),
+        *[s[field].alias(col) for field, col in FEATURE_COLUMNS.items()],
+    ))[0]
     return messages.select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
-        text.alias("raw"), reason.alias("reason"), *cols,
+        "topic", "partition", "offset", "timestamp", "key", "value", raw.alias("raw"), checked.alias("_c"),
+    ).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "raw", "_c.*",
     )
 
 
@@ -93,8 +98,8 @@ def latest_per_key(messages: DataFrame) -> DataFrame:
 def hour_key(messages: DataFrame) -> DataFrame:
     """Messages whose JSON payload has a non-null top-level ``hour``, keyed by its literal text."""
     text = payloads.bytes_to_text(F.col("value"))
-    hour = payloads.json_field_literals(text, ["hour"])["hour"]
-    return messages.withColumn("_hour", hour).where(F.col("_hour").isNotNull()).select(
+    parsed = payloads.json_field_literals(messages, text, ["hour"])
+    return parsed.withColumn("_hour", F.col("_fields.hour")).where(F.col("_hour").isNotNull()).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         payloads.encode_key(F.col("_hour")).alias("key"), "value",
     )
@@ -112,9 +117,10 @@ def as_text(messages: DataFrame) -> DataFrame:
 def click_page(messages: DataFrame) -> DataFrame:
     """Click messages with their integer ``page_id`` (null when missing or unreadable)."""
     text = payloads.bytes_to_text(F.col("value"))
-    page = payloads.json_field_literals(text, ["page_id"])["page_id"]
+    parsed = payloads.json_field_literals(messages, text, ["page_id"])
+    page = F.col("_fields.page_id")
     whole = F.when(page.rlike(r"^-?[0-9]+$"), page.try_cast("bigint"))
-    return messages.withColumn("page_id", whole)
+    return parsed.withColumn("page_id", whole).drop("_fields")
 
 
 def feature_messages(prepared: DataFrame) -> DataFrame:

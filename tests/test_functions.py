@@ -64,9 +64,9 @@ def test_feature_payload_parsing(spark):
         ('{"hour": null, "note": "\\u00e9t\\u00e9"}',),
     ]
     df = spark.createDataFrame(texts, "t string")
-    values, malformed, bad = payloads.parse_numeric_payload(F.col("t"))
-    rows = df.select(values["hour"].alias("h"), values["TX_AMOUNT"].alias("a"),
-                     malformed.alias("m"), bad.alias("b")).collect()
+    p = payloads.parse_numeric_payload(F.col("t"))
+    rows = df.select(p["hour"].alias("h"), p["TX_AMOUNT"].alias("a"),
+                     p["malformed"].alias("m"), p["bad_field"].alias("b")).collect()
     assert (rows[0].h, rows[0].a, rows[0].m, rows[0].b) == (13, 5.0, False, False)
     assert (rows[1].m, rows[1].b) == (False, True)
     assert rows[2].m is True
@@ -77,7 +77,7 @@ def test_feature_payload_parsing(spark):
 
 def test_json_field_literals_keep_text_as_written(spark):
     df = spark.createDataFrame([('{"ts": "2018-06-17T01:53:11", "user_id": 7, "x": 13.0}',), ("{oops",)], "t string")
-    f = payloads.json_field_literals(F.col("t"), ["ts", "user_id", "x", "missing"])
-    rows = df.select(*[f[k].alias(k) for k in ("ts", "user_id", "x", "missing")]).collect()
+    parsed = payloads.json_field_literals(df, F.col("t"), ["ts", "user_id", "x", "missing"])
+    rows = parsed.select(*[F.col(f"_fields.{k}").alias(k) for k in ("ts", "user_id", "x", "missing")]).collect()
     assert tuple(rows[0]) == ("2018-06-17T01:53:11", "7", "13.0", None)
     assert tuple(rows[1]) == (None, None, None, None)
