@@ -6,13 +6,18 @@ group, so many models, runs or periods are scored in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.running import running_totals
 from cardwatch.operators.sampling import lowest_n_per_group
 
 
+# Curves with at most this many (group, score) points are summed with a window per
+# group; larger ones with the distributed running totals.
+SMALL_CURVE_POINTS = 50_000
+
+
 def _safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
@@ -66,7 +71,13 @@ def score_curve(df: DataFrame, label: str, score: str, by: list[str]) -> DataFra
     points = df.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("_s")).agg(
         F.count_if(y).cast("double").alias("pos"), F.count_if(~y).cast("double").alias("neg")
     )
-    curve = running_totals(points, list(by), ["_s"], ["pos", "neg"], descending=True)
+    n_points = points.count()
+    if n_points <= SMALL_CURVE_POINTS:
+        # few distinct scores (hard predictions, coarse scores): a window per group is cheap
+        w = Window.partitionBy(*by).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        curve = points.withColumn("cum_pos", F.sum("pos").over(w)).withColumn("cum_neg", F.sum("neg").over(w))
+    else:
+        curve = running_totals(points, list(by), ["_s"], ["pos", "neg"], descending=True)
     totals = points.groupBy(*by).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return curve.join(totals, list(by))
 

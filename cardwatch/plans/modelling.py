@@ -31,8 +31,14 @@ def model_input(spark: SparkSession, data_dir: str, rejects_dir: str | None = No
                 window: tuple[str, int] | None = None) -> DataFrame:
     """Prepared rows of all batches (or of one date window) with their split; null features rejected.
 
-    With ``rejects_dir`` the rows that have a null feature are written there.
+    The prepared rows are checkpointed once (to the session's checkpoint folder), so
+    the rejects, the fit's passes and the scoring all read the same materialised
+    rows instead of repeating the deduplication and joins.  With ``rejects_dir``
+    the rows that have a null feature are written there.
     """
+    from cardwatch.config import checkpoint_root
+
+    checkpoint_root(spark)
     prepared = prepared_frame(spark, data_dir)
     if window is not None:
         start, days = window
@@ -40,12 +46,21 @@ def model_input(spark: SparkSession, data_dir: str, rejects_dir: str | None = No
         prepared = prepared.where(
             (F.col("tx_datetime") >= lo) & (F.col("tx_datetime") < F.timestamp_add("DAY", F.lit(days), lo))
         )
-    good, bad = complete_rows(prepared)
+    flagged = complete_rows_flag(prepared).checkpoint(eager=True)
     if rejects_dir is not None:
-        bad.write.mode("overwrite").parquet(rejects_dir)
+        flagged.where(~F.col("_complete")).drop("_complete").write.mode("overwrite").parquet(rejects_dir)
+    good = flagged.where(F.col("_complete")).drop("_complete")
     return split_rows(good, "tx_id", VALID_SHARE, SPLIT_SEED)
 
 
+def complete_rows_flag(prepared: DataFrame) -> DataFrame:
+    """Adds ``_complete``: no null among the model's input columns."""
+    ok = F.lit(True)
+    for c in NUMERIC_FEATURES + ["hour", "day_of_week"]:
+        ok = ok & F.col(c).isNotNull()
+    return prepared.withColumn("_complete", ok)
+
+
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = dedupe_by_key(read_table(spark, data_dir, "card_tx").select("tx_id"), "tx_id")
     return split_rows(tx, "tx_id", VALID_SHARE, SPLIT_SEED).select("tx_id", "u", "split")
