@@ -102,3 +102,40 @@ def export_batch_csv(spark: SparkSession, data_dir: str, batch: str | None = Non
     if batch is not None:
         back = back.where(F.col("batch_name") == F.lit(batch))
     return back.select(*CARD_TX.fieldNames())
+
+
+# Reference SQL of the batch cursor.
+BATCH_CURSOR_SQL = """
+SELECT batch_name,
+       strptime(split_part(batch_name, '-', 1), '%d_%m_%Y')::DATE AS first_day,
+       strptime(split_part(batch_name, '-', 2), '%d_%m_%Y')::DATE AS last_day,
+       (strptime(split_part(batch_name, '-', 1), '%d_%m_%Y')::DATE + 7) AS next_first_day,
+       strftime(strptime(split_part(batch_name, '-', 1), '%d_%m_%Y')::DATE + 7, '%d_%m_%Y') || '-' ||
+       strftime(strptime(split_part(batch_name, '-', 1), '%d_%m_%Y')::DATE + 13, '%d_%m_%Y') AS next_batch_name
+FROM (SELECT DISTINCT batch_name FROM card_tx)
+"""
+
+# Reference SQL of the batch spans.
+BATCH_SPAN_SQL = """
+SELECT batch_name, min(tx_datetime) AS first_ts, max(tx_datetime) AS last_ts, max(tx_time_days) AS last_day,
+       strftime(min(tx_datetime)::DATE, '%d_%m_%Y') || '-' || strftime(max(tx_datetime)::DATE, '%d_%m_%Y') AS span_name
+FROM card_tx GROUP BY batch_name
+"""
+
+# Reference SQL of the row counts per batch and in total.
+BATCH_ROW_COUNTS_SQL = """
+SELECT batch_name, count(*) AS n_rows, count(DISTINCT tx_id) AS distinct_tx FROM card_tx GROUP BY batch_name
+UNION ALL
+SELECT NULL, count(*), count(DISTINCT tx_id) FROM card_tx
+"""
+
+# Reference SQL of the gapless time-ordered ids.
+CHRONOLOGICAL_IDS_SQL = """
+SELECT tx_id, tx_datetime, row_number() OVER (ORDER BY tx_datetime, tx_id) - 1 AS seq
+FROM (SELECT DISTINCT tx_id, tx_datetime FROM card_tx)
+"""
+
+# Reference SQL of the first ten payments in time order.
+PREVIEW_ROWS_SQL = """
+SELECT * FROM card_tx ORDER BY tx_datetime, tx_id LIMIT 10
+"""

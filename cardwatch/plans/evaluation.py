@@ -98,3 +98,100 @@ def export_predictions(spark: SparkSession, data_dir: str, model: str | None = N
     if run_name is not None:
         back = back.where(F.col("run_name") == run_name)
     return back.select("tx_id", "tx_fraud", "prediction")
+
+
+# Reference SQL of the confusion counts and F1.
+F1_BINARY_SQL = """
+WITH c AS (SELECT model,
+  count(*) FILTER (WHERE tx_fraud = 1 AND prediction = 1.0) AS tp,
+  count(*) FILTER (WHERE tx_fraud <> 1 AND prediction = 1.0) AS fp,
+  count(*) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0) AS fn,
+  count(*) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0) AS tn
+  FROM scored_tx WHERE prediction IS NOT NULL GROUP BY model)
+SELECT model, tp, fp, fn, tn,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM c
+"""
+
+# Reference SQL of the macro F1.
+F1_MACRO_SQL = """
+WITH c AS (SELECT model,
+  count(*) FILTER (WHERE tx_fraud = 1 AND prediction = 1.0) AS tp,
+  count(*) FILTER (WHERE tx_fraud <> 1 AND prediction = 1.0) AS fp,
+  count(*) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0) AS fn,
+  count(*) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0) AS tn
+  FROM scored_tx WHERE prediction IS NOT NULL GROUP BY model),
+f AS (SELECT model,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1_fraud,
+  CASE WHEN 2 * tn + fn + fp = 0 THEN 0.0 ELSE 2.0 * tn / (2 * tn + fn + fp) END AS f1_genuine FROM c)
+SELECT model, f1_fraud, f1_genuine, (f1_fraud + f1_genuine) / 2 AS f1_macro FROM f
+"""
+
+# Reference SQL of the probability RMSE.
+SCORE_RMSE_SQL = """
+SELECT model, count(*) AS n, sqrt(avg((probability - tx_fraud) ^ 2)) AS rmse
+FROM scored_tx WHERE probability IS NOT NULL GROUP BY model
+"""
+
+# Reference SQL of card precision at 100.
+CARD_PRECISION_SQL = """
+WITH cards AS (SELECT model, tx_datetime::DATE AS day, customer_id, max(probability) AS score, max(tx_fraud) AS fraud
+               FROM scored_tx WHERE probability IS NOT NULL GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model, day ORDER BY score DESC, customer_id) AS rn FROM cards),
+daily AS (SELECT model, day, count(*) FILTER (WHERE rn <= 100 AND fraud = 1) / 100.0 AS prec FROM ranked GROUP BY 1, 2)
+SELECT model, count(*) AS n_days, avg(prec) AS cp_at_k FROM daily GROUP BY model
+"""
+
+_CURVE_SQL = """
+WITH pts AS (SELECT model, probability AS s, count(*) FILTER (WHERE tx_fraud = 1) AS pos,
+                    count(*) FILTER (WHERE tx_fraud <> 1) AS neg
+             FROM scored_tx WHERE probability IS NOT NULL GROUP BY model, probability),
+cum AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(neg) OVER w AS cum_neg,
+               sum(pos) OVER (PARTITION BY model) AS n_pos, sum(neg) OVER (PARTITION BY model) AS n_neg
+        FROM pts WINDOW w AS (PARTITION BY model ORDER BY s DESC ROWS UNBOUNDED PRECEDING)),
+pr AS (SELECT *, cum_pos / n_pos AS r, cum_pos / (cum_pos + cum_neg) AS p,
+              (cum_pos - pos) / n_pos AS r0,
+              CASE WHEN cum_pos - pos + cum_neg - neg > 0 THEN (cum_pos - pos) / (cum_pos - pos + cum_neg - neg)
+                   ELSE cum_pos / (cum_pos + cum_neg) END AS p0
+       FROM cum)
+"""
+
+# Reference SQL of the ROC AUC of the probabilities.
+ROC_AUC_SQL = _CURVE_SQL + """
+SELECT model, CAST(sum(pos + neg) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS n_fraud,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
+            THEN sum(pos * (n_neg - cum_neg + 0.5 * neg)) / (max(n_pos) * max(n_neg)) END AS roc_auc
+FROM pr GROUP BY model
+"""
+
+# Reference SQL of the PR AUC of the probabilities.
+PR_AUC_SQL = _CURVE_SQL + """
+SELECT model, CAST(sum(pos + neg) AS BIGINT) AS n,
+       CASE WHEN max(n_pos) > 0 THEN sum((r - r0) * (p + p0) / 2) END AS pr_auc
+FROM pr GROUP BY model
+"""
+
+# Reference SQL of the average precision.
+AVERAGE_PRECISION_SQL = _CURVE_SQL + """
+SELECT model, CASE WHEN max(n_pos) > 0 THEN sum((r - r0) * p) END AS average_precision FROM pr GROUP BY model
+"""
+
+# Reference SQL of the bootstrap F1 of every replicate.
+BOOTSTRAP_F1_SQL = """
+WITH rows AS (SELECT model, tx_id, tx_fraud, prediction,
+                     row_number() OVER (PARTITION BY model ORDER BY tx_id) - 1 AS i,
+                     count(*) OVER (PARTITION BY model) AS n
+              FROM scored_tx WHERE prediction IS NOT NULL),
+sizes AS (SELECT DISTINCT model, n FROM rows),
+draws AS (SELECT s.model, b.range AS replicate, j.range AS draw, s.n FROM sizes s,
+          range(0, 1000) b, LATERAL range(0, s.n) j),
+picks AS (SELECT model, replicate,
+          CAST(floor(n * ((('0x' || substr(md5('42:boot:' || model || ':' || replicate || ':' || draw), 1, 13))::BIGINT
+                          + 0.5) / 4503599627370496.0)) AS BIGINT) AS i FROM draws),
+hits AS (SELECT p.model, p.replicate,
+          count(*) FILTER (WHERE r.tx_fraud = 1 AND r.prediction = 1.0) AS tp,
+          count(*) FILTER (WHERE r.tx_fraud <> 1 AND r.prediction = 1.0) AS fp,
+          count(*) FILTER (WHERE r.tx_fraud = 1 AND r.prediction <> 1.0) AS fn
+         FROM picks p JOIN rows r ON p.model = r.model AND p.i = r.i GROUP BY p.model, p.replicate)
+SELECT model, CAST(replicate AS INTEGER) AS replicate, tp, fp, fn,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM hits
+"""

@@ -120,3 +120,28 @@ SELECT tx.tx_id,
        CASE WHEN hits.hits > 0 OR term.tx_id IS NOT NULL OR tx.tx_amount > 220 THEN 1 ELSE 0 END AS rule_fraud
 FROM tx LEFT JOIN term ON tx.tx_id = term.tx_id LEFT JOIN hits ON tx.tx_id = hits.tx_id
 """
+
+# Reference SQL of the first rule's flags.
+HIGH_AMOUNT_SQL = """
+SELECT DISTINCT tx_id, tx_amount, CAST(tx_amount > 220 AS INTEGER) AS flag_amount FROM card_tx
+"""
+
+# Reference SQL of the stand-in compromise windows.
+DAILY_DRAW_SQL = """
+WITH d AS (SELECT range AS d FROM range(0, 90)),
+t AS (SELECT d.d, t.terminal_id AS entity_id,
+        row_number() OVER (PARTITION BY d.d ORDER BY
+          (('0x' || substr(md5('0:terminal:' || d.d || ':' || t.terminal_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0,
+          t.terminal_id) AS rn
+      FROM d, (SELECT DISTINCT terminal_id FROM terminals) t),
+c AS (SELECT d.d, c.customer_id AS entity_id,
+        row_number() OVER (PARTITION BY d.d ORDER BY
+          (('0x' || substr(md5('0:customer:' || d.d || ':' || c.customer_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0,
+          c.customer_id) AS rn
+      FROM d, (SELECT DISTINCT customer_id FROM customers) c)
+SELECT 'terminal' AS kind, entity_id, DATE '2018-06-17' + CAST(d AS INTEGER) AS start_date,
+       DATE '2018-06-17' + CAST(d AS INTEGER) + 28 AS end_date FROM t WHERE rn <= 2
+UNION ALL
+SELECT 'customer', entity_id, DATE '2018-06-17' + CAST(d AS INTEGER), DATE '2018-06-17' + CAST(d AS INTEGER) + 14
+FROM c WHERE rn <= 3
+"""

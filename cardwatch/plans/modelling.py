@@ -285,3 +285,11 @@ def compare_models(spark: SparkSession, data_dir: str, replicates: int = bootstr
     if first is not None:
         log.info("forest better than logistic: %s (p = %s)", first["reject"], first["p_value"])
     return verdict
+
+
+# Reference SQL of the keyed split.
+SPLIT_SQL = """
+WITH t AS (SELECT DISTINCT tx_id FROM card_tx),
+u AS (SELECT tx_id, (('0x' || substr(md5('26:split:' || tx_id), 1, 13))::BIGINT + 0.5) / 4503599627370496.0 AS u FROM t)
+SELECT tx_id, u, CASE WHEN u >= 0.8 THEN 'valid' ELSE 'train' END AS split FROM u
+"""

@@ -167,3 +167,49 @@ SELECT tx.tx_id, tx.customer_id, tx.terminal_id, tx.tx_datetime, tx.tx_amount, t
 FROM tx LEFT JOIN cust c ON tx.customer_id = c.customer_id
         LEFT JOIN term t ON tx.terminal_id = t.terminal_id
 """
+
+# Reference SQL of the deduplicated payments.
+DEDUPED_SQL = "SELECT DISTINCT * FROM card_tx"
+
+# Reference SQL of the first weekly window.
+WEEKLY_SLICE_SQL = """
+SELECT * FROM card_tx
+WHERE tx_datetime >= TIMESTAMP '2018-06-17 00:00:00' AND tx_datetime < TIMESTAMP '2018-06-24 00:00:00'
+"""
+
+# Reference SQL of the rebuilt payment times.
+TIME_OFFSETS_SQL = """
+WITH t AS (SELECT tx_id, tx_datetime, tx_time_seconds, tx_time_days,
+                  strptime(split_part(batch_name, '-', 1), '%d_%m_%Y') AS batch_start FROM card_tx)
+SELECT tx_id, batch_start, batch_start + to_seconds(tx_time_seconds) AS rebuilt_ts,
+       coalesce(batch_start + to_seconds(tx_time_seconds) = tx_datetime
+                AND tx_time_days = floor(tx_time_seconds / 86400), false) AS matches
+FROM t
+"""
+
+# Reference SQL of weekday from Monday 0 and hour.
+WEEKDAY_HOUR_SQL = """
+SELECT DISTINCT tx_id, CAST(isodow(tx_datetime) - 1 AS INTEGER) AS weekday, CAST(hour(tx_datetime) AS INTEGER) AS hour
+FROM card_tx
+"""
+
+# Reference SQL of the inner-join enrichment.
+ENRICH_MATCHED_SQL = """
+SELECT t.tx_id, t.tx_datetime, t.customer_id, t.terminal_id, t.tx_amount, t.tx_fraud,
+       c.x_customer_id, c.y_customer_id, c.mean_amount, c.std_amount, c.mean_nb_tx_per_day,
+       m.x_terminal_id, m.y_terminal_id
+FROM card_tx t JOIN customers c ON t.customer_id = c.customer_id JOIN terminals m ON t.terminal_id = m.terminal_id
+"""
+
+# Reference SQL of the cleaned payments.
+CLEAN_TRANSACTIONS_SQL = """
+WITH means AS (
+  SELECT customer_id, CASE WHEN count(*) = 1 THEN max(mean_amount) END AS mean_amount
+  FROM (SELECT DISTINCT customer_id, mean_amount FROM customers) GROUP BY customer_id),
+kept AS (SELECT * FROM card_tx
+         WHERE hour(tx_datetime) * 3600 + minute(tx_datetime) * 60 + second(tx_datetime) > 0)
+SELECT k.tx_id, k.tx_datetime, k.customer_id, k.terminal_id,
+       round_even(CASE WHEN k.tx_amount < 0 THEN m.mean_amount ELSE k.tx_amount END * 100, 0) / 100 AS tx_amount,
+       k.tx_time_seconds, k.tx_time_days, k.tx_fraud, k.batch_name
+FROM kept k LEFT JOIN means m ON k.customer_id = m.customer_id
+"""

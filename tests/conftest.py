@@ -72,3 +72,23 @@ def norm_rows(rows, digits=6):
         return v
 
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+
+
+def assert_rows_close(got, expected, rel=1e-9):
+    """Rows equal up to floating-point summation order."""
+    import math
+
+    def key(r):
+        return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in r))
+
+    a = sorted((tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in got), key=key)
+    b = sorted((tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in expected), key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert len(x) == len(y)
+        for u, v in zip(x, y):
+            if isinstance(u, float) or isinstance(v, float):
+                assert u is not None and v is not None, (x, y)
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
+            else:
+                assert u == v, (x, y)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from cardwatch.plans import flights, geo, labelling, preparation
-from tests.conftest import duck, norm_rows
+from cardwatch.plans import batches, evaluation, flights, geo, labelling, messaging, modelling, preparation, profiling
+from tests.conftest import assert_rows_close, duck, norm_rows
 
 CASES = [
     (preparation.prepared_frame, preparation.PREPARED_TABLE_SQL),
@@ -13,8 +13,37 @@ CASES = [
     (labelling.labelled_payments, labelling.LABEL_FRAUD_SQL),
     (flights.flights_linear, flights.FLIGHTS_LINEAR_SQL),
     (flights.index_origins, flights.INDEX_ORIGINS_SQL),
+    (batches.batch_cursor, batches.BATCH_CURSOR_SQL),
+    (batches.batch_span, batches.BATCH_SPAN_SQL),
+    (batches.batch_row_counts, batches.BATCH_ROW_COUNTS_SQL),
+    (batches.chronological_ids, batches.CHRONOLOGICAL_IDS_SQL),
+    (preparation.dedupe_transactions, preparation.DEDUPED_SQL),
+    (preparation.weekly_slice, preparation.WEEKLY_SLICE_SQL),
+    (preparation.check_time_offsets, preparation.TIME_OFFSETS_SQL),
+    (preparation.weekday_hour_monday0, preparation.WEEKDAY_HOUR_SQL),
+    (preparation.enrich_matched_only, preparation.ENRICH_MATCHED_SQL),
+    (preparation.clean_transactions, preparation.CLEAN_TRANSACTIONS_SQL),
+    (profiling.describe_columns, profiling.DESCRIBE_SQL),
+    (profiling.fraud_class_balance, profiling.CLASS_BALANCE_SQL),
+    (profiling.daily_fraud_summary, profiling.DAILY_SUMMARY_SQL),
+    (profiling.customer_spending_profiles, profiling.SPENDING_PROFILES_SQL),
+    (labelling.label_high_amount, labelling.HIGH_AMOUNT_SQL),
+    (labelling.daily_compromise_draw, labelling.DAILY_DRAW_SQL),
+    (evaluation.f1_binary, evaluation.F1_BINARY_SQL),
+    (evaluation.f1_macro, evaluation.F1_MACRO_SQL),
+    (evaluation.score_rmse, evaluation.SCORE_RMSE_SQL),
+    (evaluation.card_precision_at_k, evaluation.CARD_PRECISION_SQL),
+    (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    (evaluation.pr_auc, evaluation.PR_AUC_SQL),
+    (evaluation.average_precision, evaluation.AVERAGE_PRECISION_SQL),
+    (modelling.train_valid_split, modelling.SPLIT_SQL),
+    (messaging.read_topic_range, messaging.TOPIC_RANGE_SQL),
+    (messaging.latest_payload_per_key, messaging.LATEST_PER_KEY_SQL),
 ]
 
+# The bootstrap oracle expands every draw; it is checked on the smallest tables only.
+HEAVY = {evaluation.bootstrap_f1: evaluation.BOOTSTRAP_F1_SQL}
+
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -29,4 +58,11 @@ def test_query_equals_reference_sql(spark, data_root, size, job, sql):
     names = [d[0] for d in expected.description]
     expected = expected.fetchall()
     got = job(spark, folder).select(*names).collect()
+    assert_rows_close(got, expected)
+
+
+def test_bootstrap_f1_equals_reference_sql(spark, sf_small):
+    con = duck(sf_small)
+    expected = con.execute(evaluation.BOOTSTRAP_F1_SQL).fetchall()
+    got = evaluation.bootstrap_f1(spark, sf_small).collect()
     assert norm_rows(got) == norm_rows(expected)
