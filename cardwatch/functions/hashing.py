@@ -26,13 +26,18 @@ def keyed_hash_text(*parts) -> Column:
     return F.concat_ws(":", *[_as_text(p) for p in parts])
 
 
-def keyed_uniform(seed, tag, *keys) -> Column:
-    """A double in (0, 1) drawn from ``seed``, ``tag`` and the keys (columns or constants)."""
-    digits = F.substring(F.md5(keyed_hash_text(seed, tag, *keys)), 1, 13)
+def uniform_of_text(text: Column) -> Column:
+    """The draw of an already joined key text."""
+    digits = F.substring(F.md5(text), 1, 13)
     h = F.conv(digits, 16, 10).cast("bigint")
     return (h.cast("double") + F.lit(0.5)) / F.lit(_TWO_POW_52)
 
 
+def keyed_uniform(seed, tag, *keys) -> Column:
+    """A double in (0, 1) drawn from ``seed``, ``tag`` and the keys (columns or constants)."""
+    return uniform_of_text(keyed_hash_text(seed, tag, *keys))
+
+
 def split_draw(key: Column, seed: int = 26, tag: str = "split") -> Column:
     """The draw that decides training or validation for one row key."""
     return keyed_uniform(seed, tag, key)

@@ -57,6 +57,26 @@ def hot_keys_by_column(df: DataFrame, keys: list[str], share: float = HOT_KEY_SH
     return out
 
 
+_TABLE_HOT_KEYS: dict = {}
+
+
+def table_hot_keys(spark, path: str, keys: list[str], reader) -> dict[str, list]:
+    """Hot keys of a stored table, counted once per session and table version.
+
+    ``reader()`` returns the table; the result is remembered under the table's
+    path and modification time, so jobs of one session that join the same table
+    share one statistics pass, and a rewritten table is counted again.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = fs.getFileStatus(hpath).getModificationTime()
+    memo = (spark.sparkContext.applicationId, path, stamp, tuple(keys))
+    if memo not in _TABLE_HOT_KEYS:
+        _TABLE_HOT_KEYS[memo] = hot_keys_by_column(reader().select(*keys), keys)
+    return _TABLE_HOT_KEYS[memo]
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = HOT_KEY_LIMIT) -> list:
     """Keys holding at least ``share`` of the non-null keyed rows of ``df``."""
     return hot_keys_by_column(df, [key], share, limit)[key]
@@ -100,7 +120,7 @@ def skew_safe_join(
 
 
 def enrich(tx: DataFrame, customers: DataFrame, terminals: DataFrame, how: str = "left",
-           stats: DataFrame | None = None) -> DataFrame:
+           stats: DataFrame | None = None, hot: dict | None = None) -> DataFrame:
     """Payments with their card's and terminal's attributes (J1 with ``how="left"``, J2 with ``"inner"``).
 
     Dimension rows are resolved to one per id first (exact repeats once, conflicting
@@ -108,7 +128,8 @@ def enrich(tx: DataFrame, customers: DataFrame, terminals: DataFrame, how: str =
     """
     cust = resolve_dimension(customers, "customer_id")
     term = resolve_dimension(terminals, "terminal_id")
-    hot = hot_keys_by_column(stats if stats is not None else tx, ["customer_id", "terminal_id"])
+    if hot is None:
+        hot = hot_keys_by_column(stats if stats is not None else tx, ["customer_id", "terminal_id"])
     with_cust = skew_safe_join(tx, cust, "customer_id", how, hot=hot["customer_id"], small_unique=True)
     return skew_safe_join(with_cust, term, "terminal_id", how, hot=hot["terminal_id"], small_unique=True)
 

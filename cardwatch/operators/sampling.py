@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.hashing import keyed_uniform, split_draw
+from cardwatch.functions.hashing import keyed_hash_text, keyed_uniform, split_draw, uniform_of_text
 
 # Buckets of the draw used to find the selection boundary of large groups.
 DRAW_BUCKETS = 4096
@@ -97,6 +97,8 @@ def bootstrap_draws(sizes: DataFrame, group_col: str, replicates: int, seed: int
     )
     lo = F.col("_chunk") * F.lit(DRAW_CHUNK)
     hi = F.least(lo + F.lit(DRAW_CHUNK - 1), F.col("_n") - 1)
-    draws = chunks.withColumn("draw", F.explode(F.sequence(lo, hi))).drop("_chunk")
-    u = keyed_uniform(seed, tag, F.col(group_col), F.col("replicate"), F.col("draw"))
-    return draws.withColumn("_pick", F.floor(F.col("_n") * u).cast("bigint"))
+    # the key text up to the draw number is the same for a whole chunk: build it once
+    prefix = F.concat(keyed_hash_text(seed, tag, F.col(group_col), F.col("replicate")), F.lit(":"))
+    draws = chunks.withColumn("_prefix", prefix).withColumn("draw", F.explode(F.sequence(lo, hi))).drop("_chunk")
+    u = uniform_of_text(F.concat(F.col("_prefix"), F.col("draw").cast("string")))
+    return draws.withColumn("_pick", F.floor(F.col("_n") * u).cast("bigint")).drop("_prefix")

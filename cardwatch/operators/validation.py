@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import calendar, money
 from cardwatch.operators.dedupe import resolve_dimension
-from cardwatch.operators.joins import skew_safe_join
+from cardwatch.operators.joins import hot_keys_by_column, skew_safe_join
 
 # Rules a raw payment is checked against, in the order they are applied.
 RAW_RULES = [
@@ -37,7 +37,7 @@ def offsets_consistent(tx: DataFrame) -> DataFrame:
     return rebuilt_time(tx).withColumn("matches", F.coalesce(ok, F.lit(False)))
 
 
-def classify_raw(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
+def classify_raw(tx: DataFrame, customers: DataFrame, terminals: DataFrame, hot: dict | None = None) -> DataFrame:
     """Each raw row with ``reason``, the first rule it breaks, or null when it passes.
 
     Repeats are found with a window over the full row: all copies of one row share
@@ -49,8 +49,9 @@ def classify_raw(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> D
     flagged = tx.withColumn("_copy", F.row_number().over(full_row))
     cust_ids = customers.select("customer_id").distinct().withColumn("_known_c", F.lit(True))
     term_ids = terminals.select("terminal_id").distinct().withColumn("_known_t", F.lit(True))
-    flagged = skew_safe_join(flagged, cust_ids, "customer_id", "left", stats=tx)
-    flagged = skew_safe_join(flagged, term_ids, "terminal_id", "left", stats=tx)
+    hot = hot if hot is not None else hot_keys_by_column(tx, ["customer_id", "terminal_id"])
+    flagged = skew_safe_join(flagged, cust_ids, "customer_id", "left", hot=hot["customer_id"], small_unique=True)
+    flagged = skew_safe_join(flagged, term_ids, "terminal_id", "left", hot=hot["terminal_id"], small_unique=True)
     flagged = offsets_consistent(flagged)
     late = F.col("tx_datetime") < calendar.midnight(calendar.batch_first_day(F.col("batch_name")))
     reason = (

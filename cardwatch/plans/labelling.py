@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.operators import labels
 from cardwatch.operators.dedupe import dedupe_by_key
-from cardwatch.operators.joins import hot_keys_by_column
+from cardwatch.plans.preparation import payment_hot_keys
 from cardwatch.sources.tables import read_table
 
 
@@ -18,8 +18,7 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hot(spark: SparkSession, data_dir: str) -> dict:
     """Hot cards and terminals, counted on a two-column scan of the raw payments."""
-    raw = read_table(spark, data_dir, "card_tx").select("customer_id", "terminal_id")
-    return hot_keys_by_column(raw, ["customer_id", "terminal_id"])
+    return payment_hot_keys(spark, data_dir)
 
 
 def tx_in_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:

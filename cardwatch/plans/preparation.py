@@ -27,6 +27,16 @@ def raw_payments(spark: SparkSession, data_dir: str, batch: str | None = None) -
     return tx
 
 
+def payment_hot_keys(spark: SparkSession, data_dir: str) -> dict:
+    """Cards and terminals holding a large share of the payments (see ``joins.hot_keys``)."""
+    from cardwatch.sources.tables import table_path
+
+    return joins.table_hot_keys(
+        spark, table_path(data_dir, "card_tx"), ["customer_id", "terminal_id"],
+        lambda: read_table(spark, data_dir, "card_tx"),
+    )
+
+
 def prepared_frame(spark: SparkSession, data_dir: str, batch: str | None = None,
                    keep_batch: bool = False) -> DataFrame:
     """The prepared table of one batch, or of all batches, without writing it.
@@ -42,7 +52,7 @@ def prepared_frame(spark: SparkSession, data_dir: str, batch: str | None = None,
         read_table(spark, data_dir, "customers"),
         read_table(spark, data_dir, "terminals"),
         how="left",
-        stats=raw.select("customer_id", "terminal_id"),
+        hot=payment_hot_keys(spark, data_dir),
     )
     out = enriched.withColumn("day_of_week", calendar.day_of_week(F.col("tx_datetime"))).withColumn(
         "hour", calendar.hour_of_day(F.col("tx_datetime"))
@@ -125,7 +135,8 @@ def validate_raw_batch(spark: SparkSession, data_dir: str, batch: str | None = N
     out_dir = out_dir or config.job_dir(spark, data_dir, "validated")
     tx = raw_payments(spark, data_dir, batch)
     checked = validation.classify_raw(
-        tx, read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "terminals")
+        tx, read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "terminals"),
+        hot=payment_hot_keys(spark, data_dir),
     )
     staged = checked.withColumn("status", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined"))
     staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
