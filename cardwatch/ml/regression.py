@@ -44,7 +44,7 @@ def grid() -> list[tuple[bool, float, float]]:
 
 
 def grid_search(features: DataFrame, train: DataFrame, holdout: DataFrame, y: str = "duration",
-                parallelism: int = 4) -> list[dict]:
+                parallelism: int = 8) -> list[dict]:
     """Fit every grid setting on ``train`` and measure RMSE on ``holdout``.
 
     The feature stages are fitted once by the caller; only the last stage is tuned,

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_by_key(df: DataFrame, key: str = "tx_id") -> DataFrame:
+def dedupe_by_key(df: DataFrame, key: str = "tx_id", exact_copies: bool = False) -> DataFrame:
     """One row per key, for tables whose rows equal in ``key`` are exact copies.
 
     The aggregation is partial on the map side, so a key delivered many times costs
     one row per map task in the shuffle, and rerunning on the output is a no-op.
+    With ``exact_copies`` the whole row is the grouping key (a hash aggregation with
+    no per-column buffers, faster when text columns are carried); without it the
+    first row of each key is kept, which stays one row per key even if copies differ.
     """
+    if exact_copies:
+        return df.distinct()
     return df.dropDuplicates([key])
 
 

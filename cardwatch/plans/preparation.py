@@ -46,7 +46,8 @@ def prepared_frame(spark: SparkSession, data_dir: str, batch: str | None = None,
     or cleaned.
     """
     raw = raw_payments(spark, data_dir, batch)
-    tx = dedupe_by_key(raw, "tx_id")
+    # rows equal in tx_id are exact copies of one delivery
+    tx = dedupe_by_key(raw, "tx_id", exact_copies=True)
     enriched = joins.enrich(
         tx,
         read_table(spark, data_dir, "customers"),
