@@ -109,10 +109,15 @@ def scaled_features_all_rows(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out_dir).select("tx_id", "features", "tx_fraud")
 
 
-def _train(spark: SparkSession, data_dir: str, kind: str):
-    """Fit one model kind on the training rows; save it, export and record its validation run."""
+def _train(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame | None = None):
+    """Fit one model kind on the training rows; save it, export and record its validation run.
+
+    ``rows`` is the model input when the caller already built it (several models on
+    one split share one materialised input).
+    """
     base = config.job_dir(spark, data_dir, f"models/{kind}")
-    rows = model_input(spark, data_dir, f"{base}/rejects")
+    if rows is None:
+        rows = model_input(spark, data_dir, f"{base}/rejects")
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "valid")
     pipeline = classifiers.logistic_pipeline(spark) if kind == "logistic" else classifiers.forest_pipeline(spark)
@@ -239,8 +244,9 @@ def compare_models(spark: SparkSession, data_dir: str, replicates: int = bootstr
     Also bounds the paired F1 difference (forest minus logistic) with replicates that
     draw validation rows jointly, so each draw carries both models' predictions.
     """
-    _, logistic = _train(spark, data_dir, "logistic")
-    _, forest = _train(spark, data_dir, "forest")
+    rows = model_input(spark, data_dir, config.job_dir(spark, data_dir, "compare_models_rejects"))
+    _, logistic = _train(spark, data_dir, "logistic", rows)
+    _, forest = _train(spark, data_dir, "forest", rows)
     both = logistic.select("tx_id", "tx_fraud", F.lit("logistic").alias("model"), "prediction").unionByName(
         forest.select("tx_id", "tx_fraud", F.lit("forest").alias("model"), "prediction")
     )
@@ -261,7 +267,7 @@ def compare_models(spark: SparkSession, data_dir: str, replicates: int = bootstr
     diff = metrics.f1_from_counts(F.col("tp_f"), F.col("fp_f"), F.col("fn_f")) - metrics.f1_from_counts(
         F.col("tp_l"), F.col("fp_l"), F.col("fn_l"))
     bounds = per_rep.agg(F.percentile(diff, F.array(F.lit(0.025), F.lit(0.975))).alias("_q"))
-    sizes = model_input(spark, data_dir).groupBy().agg(
+    sizes = rows.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "valid").alias("n_valid")
     )
     f1s = f1_all.groupBy().agg(

@@ -121,3 +121,12 @@ def test_interval_and_density(spark):
     assert first.x == pytest.approx(1 - 3 * h)
     expect = sum(math.exp(-((first.x - v) / h) ** 2 / 2) for v in (1, 2, 3, 4)) / 4 / (h * math.sqrt(2 * math.pi))
     assert first.density == pytest.approx(expect)
+
+
+def test_multinomial_bootstrap_keeps_cell_totals(spark):
+    df = _hard(spark, 30, 10, 20, 140)
+    out = bootstrap.bootstrap_f1_multinomial(df, replicates=50).collect()
+    assert len(out) == 50
+    assert all(r.tp + r.fp + r.fn <= 200 for r in out)
+    mean_tp = sum(r.tp for r in out) / 50
+    assert abs(mean_tp - 30) < 6
