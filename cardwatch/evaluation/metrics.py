@@ -136,6 +136,30 @@ def average_precision(df: DataFrame, label: str = "tx_fraud", score: str = "prob
     return agg.select(*by, F.when(F.col("_p") > 0, F.col("_a")).alias("average_precision"))
 
 
+def curve_areas(df: DataFrame, label: str = "tx_fraud", score: str = "probability", by=("model",)) -> DataFrame:
+    """ROC AUC and PR AUC of each group from one shared curve table: ``n``, ``roc_auc``, ``pr_auc``."""
+    by = list(by)
+    curve = score_curve(df, label, score, by)
+    recall = F.try_divide(F.col("cum_pos"), F.col("n_pos"))
+    precision = F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
+    prev_pos = F.col("cum_pos") - F.col("pos")
+    prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
+    prev_recall = F.try_divide(prev_pos, F.col("n_pos"))
+    prev_precision = F.when(prev_all > 0, F.try_divide(prev_pos, prev_all)).otherwise(precision)
+    below = F.col("n_neg") - F.col("cum_neg")
+    agg = curve.groupBy(*by).agg(
+        F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("n"),
+        F.sum(F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("_roc"),
+        F.sum((recall - prev_recall) * (precision + prev_precision) / F.lit(2.0)).alias("_pr"),
+        F.first("n_pos").alias("_p"), F.first("n_neg").alias("_n"),
+    )
+    return agg.select(
+        *by, "n",
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.try_divide(F.col("_roc"), F.col("_p") * F.col("_n"))).alias("roc_auc"),
+        F.when(F.col("_p") > 0, F.col("_pr")).alias("pr_auc"),
+    )
+
+
 def card_precision_at_k(df: DataFrame, k: int = 100, card: str = "customer_id", ts: str = "tx_datetime",
                         label: str = "tx_fraud", score: str = "probability", by=("model",)) -> DataFrame:
     """Daily share of defrauded cards among the k highest-scored cards, averaged over days.

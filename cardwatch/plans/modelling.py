@@ -139,9 +139,8 @@ def record_run(model, kind: str, scored_train: DataFrame, scored_valid: DataFram
     both = scored_train.withColumn("_split", F.lit("train")).unionByName(
         scored_valid.select(*scored_train.columns).withColumn("_split", F.lit("valid"))
     )
-    pr = metrics.pr_auc(both, "tx_fraud", "prediction", by=["_split"]).select("_split", "pr_auc")
-    roc = metrics.roc_auc(both, "tx_fraud", "prediction", by=["_split"]).select("_split", "roc_auc")
-    long = pr.join(roc, "_split").select(F.explode(F.array(
+    areas = metrics.curve_areas(both, "tx_fraud", "prediction", by=["_split"])
+    long = areas.select(F.explode(F.array(
         F.struct(F.concat(F.col("_split"), F.lit("_pr_auc")).alias("metric"), F.col("pr_auc").alias("value")),
         F.struct(F.concat(F.col("_split"), F.lit("_roc_auc")).alias("metric"), F.col("roc_auc").alias("value")),
     )).alias("m")).select("m.*")
@@ -219,10 +218,10 @@ def retrain_by_period(spark: SparkSession, data_dir: str, start: str = "2018-06-
     preds = spark.read.parquet(*[f"{base}/predictions/window={w.isoformat()}" for w in done])
     by = ["window_start"]
     f1 = metrics.f1_binary(preds, by=by).select(*by, F.col("f1").alias("valid_f1"))
-    pr = metrics.pr_auc(preds, by=by).select(*by, "n", F.col("pr_auc").alias("valid_pr_auc"))
-    roc = metrics.roc_auc(preds, by=by).select(*by, F.col("roc_auc").alias("valid_roc_auc"))
+    areas = metrics.curve_areas(preds, by=by).select(
+        *by, "n", F.col("pr_auc").alias("valid_pr_auc"), F.col("roc_auc").alias("valid_roc_auc"))
     sizes = spark.createDataFrame([(w, int(n_train[w])) for w in done], "window_start date, n_train bigint")
-    report = sizes.join(f1, by).join(pr, by).join(roc, by).select(
+    report = sizes.join(f1, by).join(areas, by).select(
         "window_start", "n_train", F.col("n").alias("n_valid"), "valid_f1", "valid_pr_auc", "valid_roc_auc"
     )
     report.write.mode("overwrite").parquet(f"{base}/report")
@@ -245,8 +244,10 @@ def compare_models(spark: SparkSession, data_dir: str, replicates: int = bootstr
     draw validation rows jointly, so each draw carries both models' predictions.
     """
     rows = model_input(spark, data_dir, config.job_dir(spark, data_dir, "compare_models_rejects"))
-    _, logistic = _train(spark, data_dir, "logistic", rows)
-    _, forest = _train(spark, data_dir, "forest", rows)
+    # the two fits are independent jobs over the same materialised input
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = list(pool.map(lambda kind: _train(spark, data_dir, kind, rows), ["logistic", "forest"]))
+    (_, logistic), (_, forest) = fits
     both = logistic.select("tx_id", "tx_fraud", F.lit("logistic").alias("model"), "prediction").unionByName(
         forest.select("tx_id", "tx_fraud", F.lit("forest").alias("model"), "prediction")
     )

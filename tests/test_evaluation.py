@@ -130,3 +130,12 @@ def test_multinomial_bootstrap_keeps_cell_totals(spark):
     assert all(r.tp + r.fp + r.fn <= 200 for r in out)
     mean_tp = sum(r.tp for r in out) / 50
     assert abs(mean_tp - 30) < 6
+
+
+def test_shared_curve_gives_both_areas(spark):
+    pts = [(1, .9), (0, .8), (1, .7), (0, .7), (1, .3), (0, .1)]
+    df = spark.createDataFrame([("m", y, s) for y, s in pts], "model string, tx_fraud int, probability double")
+    r = metrics.curve_areas(df).first()
+    assert r.roc_auc == pytest.approx(0.611111, abs=1e-6)
+    assert r.pr_auc == pytest.approx(0.683333, abs=1e-6)
+    assert r.n == 6
