@@ -74,3 +74,36 @@ def test_running_counts_survive_a_restart(spark, sf_small, scratch):
     got = {r.topic: r.n for r in spark.read.parquet(out).collect()}
     stored = spark.read.parquet(sf_small + "/tx_messages.parquet").groupBy("topic").count().collect()
     assert got == {r.topic: r["count"] for r in stored}
+
+
+def test_stream_score_matches_table_scoring_across_a_restart(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from cardwatch.ml import classifiers
+    from cardwatch.plans import modelling
+
+    model = classifiers.load(modelling.saved_model_path(spark, sf_small, "logistic"))
+    chunks = _split_messages(spark, sf_small, scratch, 2)
+    os.makedirs(scratch + "/in")
+    _write_chunk(spark, chunks[0], scratch, 0)
+
+    def run():
+        stream = sources.stream_source(spark, scratch + "/in", file_glob="chunk*.parquet")
+        jobs.score(stream, model, scratch + "/scored", scratch + "/topic", scratch + "/rejects",
+                   scratch + "/ckpt").awaitTermination()
+
+    run()
+    _write_chunk(spark, chunks[1], scratch, 1)
+    run()
+    streamed = {(r.partition, r.offset): r for r in spark.read.parquet(scratch + "/scored").collect()}
+    table = messaging.parse_feature_messages(spark, sf_small)
+    ok = table
+    for c in ("tx_amount", "x_customer_id", "y_customer_id", "mean_amount", "std_amount",
+              "mean_nb_tx_per_day", "x_terminal_id", "y_terminal_id", "hour", "day_of_week"):
+        ok = ok.where(F.col(c).isNotNull())
+    batch = {(r.partition, r.offset): r for r in
+             classifiers.score(model, ok, ["partition", "offset", "tx_id"]).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k].probability - batch[k].probability) < 1e-12 for k in batch)
+    topic = spark.read.parquet(scratch + "/topic")
+    assert topic.count() == len(batch)
