@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardwatch.plans import batches, evaluation, flights, geo, labelling, messaging, modelling, preparation, profiling
+from cardwatch.plans import batches, database, evaluation, flights, geo, labelling, messaging, modelling, preparation, profiling
 from tests.conftest import assert_rows_close, duck, norm_rows
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     (modelling.train_valid_split, modelling.SPLIT_SQL),
     (messaging.read_topic_range, messaging.TOPIC_RANGE_SQL),
     (messaging.latest_payload_per_key, messaging.LATEST_PER_KEY_SQL),
+    (database.load_tx_to_database, database.TX_TABLE_SQL),
+    (database.import_tx_from_database, database.TX_TABLE_SQL),
 ]
 
 # The bootstrap oracle expands every draw; it is checked on the smallest tables only.
