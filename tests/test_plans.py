@@ -32,3 +32,10 @@ def test_gapless_ids_avoid_a_single_partition_window(spark, sf_small):
     plan = _plan(batches.chronological_ids(spark, sf_small))
     # the only window runs over one row per partition, after a range exchange of the facts
     assert "rangepartitioning" in plan
+
+
+def test_top_k_per_day_is_limited_before_the_shuffle(spark, sf_small):
+    from cardwatch.plans import evaluation
+
+    assert "WindowGroupLimit" in _plan(evaluation.card_precision_at_k(spark, sf_small))
+    assert "WindowGroupLimit" in _plan(labelling.daily_compromise_draw(spark, sf_small))
