@@ -7,4 +7,4 @@ DataFrames to DataFrames built from Spark's own expressions, so Catalyst can pru
 push down and plan the work on any cluster size.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -55,8 +55,11 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     Runs over different input folders never share outputs, and a rerun of the same
     job over the same input finds its earlier output, models and stream checkpoints.
     """
+    from cardwatch import __version__
+
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return f"{output_root(spark)}/{tag}/{job}"
+    # outputs and stream checkpoints of one package version never mix with another's
+    return f"{output_root(spark)}/v{__version__}/{tag}/{job}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
