@@ -39,3 +39,10 @@ def test_top_k_per_day_is_limited_before_the_shuffle(spark, sf_small):
 
     assert "WindowGroupLimit" in _plan(evaluation.card_precision_at_k(spark, sf_small))
     assert "WindowGroupLimit" in _plan(labelling.daily_compromise_draw(spark, sf_small))
+
+
+def test_hot_card_is_joined_apart(spark, sf_mid):
+    hot = preparation.payment_hot_keys(spark, sf_mid)["customer_id"]
+    assert hot, "the stored payments have a card with a large share of the rows"
+    plan = _plan(preparation.prepared_frame(spark, sf_mid))
+    assert "Union" in plan and str(hot[0]) in plan
