@@ -55,3 +55,11 @@ def test_midnight_rows_are_dropped_by_cleaning(spark):
     tx = spark.createDataFrame(rows, CARD_TX)
     cust = spark.createDataFrame([(10, 7.0)], "customer_id bigint, mean_amount double")
     assert [r.tx_id for r in clean_transactions(tx, cust).collect()] == [2]
+
+
+def test_describe_interpolates_quartiles(spark):
+    from cardwatch.operators.profile import describe
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
+    r = describe(df, ["x"]).first()
+    assert (r.n, r.q25, r.q50, r.q75, r.min, r.max) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
