@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontamination, ngram_join, packing, secret_scan
+from cardwatch.llm import decontamination, hamming_search, hidden_markov, html_text, language, ngram_join, packing, secret_scan, toxicity, warc
+from cardwatch.llm.storage import Workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,11 @@ def _id_list(ids: Column) -> Column:
     return F.concat_ws(",", F.array_sort(F.transform(F.array_distinct(ids), lambda i: i.cast("string"))))
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how many of its words lie in passages of ten words that a benchmark item has, and which items."""
     marked = decontamination.mark_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -61,3 +67,50 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the size of its set of five-word runs and its group of near duplicates (80% Jaccard)."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: the chance that it is toxic, learnt from the labels outside fold 0 of 5."""
+    documents = _table(spark, data_dir, "documents")
+    index = toxicity.fit_examples(documents, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    score = F.col("toxicity")["score"]
+    return toxicity.score_toxicity(documents, index).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
+        F.col("toxicity")["evidence"].alias("evidence"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its language, learnt from the languages given outside fold 2 of 4."""
+    documents = _table(spark, data_dir, "documents")
+    model = language.fit_languages(documents.where(_fold(4) != 2))
+    found = F.col("language")
+    return language.identify_language(documents, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), found["code"].alias("lang_pred"), found["score"].alias("score"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its log10 probability under a model learnt from the documents outside fold 1 of 5."""
+    scored = hidden_markov.score_texts(_table(spark, data_dir, "documents"), _fold(5) != 1)
+    return scored.select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page: its address and the text that a reader sees."""
+    return html_text.render_pages(_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id divides by 100: the ten nearest others by the distance of their binary codes."""
+    codes = hamming_search.binary_codes(_table(spark, data_dir, "embeddings"))
+    return hamming_search.nearest_codes(codes, codes.where("id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, as read back from newly written web archives: its payload's size and digest, and whose payload it repeats."""
+    folder = Workspace(spark, "web-archive").folder
+    warc.archive_pages(_table(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder)

@@ -53,7 +53,7 @@ class CachedTokenizer:
         if len(self.known) > self.KEPT:
             self.known.clear()
         known = self.known
-        new = list(set().union(*(parts[1:] for parts in split)) - known.keys())
+        new = [part for part in set().union(*(parts[1:] for parts in split)) if part not in known]
         known.update(zip(new, self._encode([" " + part for part in new])))
         heads = self._encode([parts[0] for parts in split])
         return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, split)]
