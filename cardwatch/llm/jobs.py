@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, hamming_search, hidden_markov, html_text, language, ngram_join, packing, secret_scan, toxicity, warc
 from cardwatch.llm.storage import Workspace
+from cardwatch.llm.text import BATCH_ROWS
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limits the rows that Spark hands to Python at a time, for the rest of the session: they hold whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

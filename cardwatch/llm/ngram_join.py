@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,28 +68,32 @@ def _sketches(documents: DataFrame, common: np.ndarray, n: int, percent: int) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, one, two, lead = [], [], [], []
+            sizes, one, two, lead, last = [], [], [], [], []
             for raw in batch.column(1).to_pylist():
                 found = shingle_set(raw, n)
                 size = len(found)
                 sizes.append(size)
                 one.append(int(found.sum()))
                 two.append(int(np.bitwise_xor.reduce((found.view(np.uint64) * _MIX) >> np.uint64(1), initial=np.uint64(0))))
+                late = np.zeros(size, bool)
                 if len(shared.value) and size:
                     late = shared.value[np.minimum(np.searchsorted(shared.value, found), len(shared.value) - 1)] == found
-                    found = np.concatenate([found[~late], found[late]])
+                    found, late = np.concatenate([found[~late], found[late]]), np.sort(late)
                 lead.append(found[:size - _overlap_needed(size, percent) + 1] if size else found)
+                # the place of the last leading n-gram in the common order, as a number
+                end = len(lead[-1]) - 1
+                last.append((int(found[end]) % (1 << 64) >> 2) + (int(late[end]) << 62) if size else 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(lead, pa.list_(pa.int64()))],
-                ["id", "size", "one", "two", "lead"],
+                 pa.array(lead, pa.list_(pa.int64())), pa.array(last, pa.int64())],
+                ["id", "size", "one", "two", "lead", "last"],
             )
 
-    return documents.mapInArrow(run, "id bigint, size bigint, one bigint, two bigint, lead array<bigint>")
+    return documents.mapInArrow(run, "id bigint, size bigint, one bigint, two bigint, lead array<bigint>, last bigint")
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """(node, set) of the documents in ``nodes`` and of a few others.
+    """(node, size, set) of the documents in ``nodes`` and of a few others.
 
     The ids travel as a bit field of fixed size, so no text is shuffled; an id that shares a bit costs time only.
     """
@@ -108,13 +112,13 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             wanted = np.flatnonzero(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1))
             if len(wanted):
                 batch = batch.take(pa.array(wanted))
+                found = [shingle_set(raw, n) for raw in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([shingle_set(raw, n) for raw in batch.column(1).to_pylist()], pa.list_(pa.int64()))],
-                    ["node", "set"],
+                    [batch.column(0), pa.array(list(map(len, found)), pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "size", "set"],
                 )
 
     with_bit = documents.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _ID_BITS)))
-    return with_bit.mapInArrow(run, "node bigint, set array<bigint>")
+    return with_bit.mapInArrow(run, "node bigint, size bigint, set array<bigint>")
 
 
 def _roots(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -132,8 +136,8 @@ def _roots(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
     return {x: root(x) for x in parent}
 
 
-def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs (row, column) similar enough: a sparse product of the two incidence matrices, in slices of bounded size."""
+def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, columns and overlap counts: a sparse product of the two incidence matrices, in slices of bounded size."""
     row_size = np.array([len(r) for r in rows])
     entries = np.concatenate(rows)
     order = np.argsort(entries, kind="stable")
@@ -147,8 +151,8 @@ def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray], percent: i
     total = np.cumsum(count)
     start = 0
     while start < len(hit):
-        # as many whole columns as make about 4 million products
-        end = int(np.searchsorted(total, (total[start - 1] if start else 0) + 4_000_000, "right"))
+        # as many whole columns as make about half a million products
+        end = int(np.searchsorted(total, (total[start - 1] if start else 0) + 500_000, "right"))
         end = int(np.searchsorted(column, column[max(end - 1, start)], "right"))
         part = count[start:end]
         offsets = np.arange(part.sum()) - np.repeat(np.cumsum(part) - part, part)
@@ -156,32 +160,66 @@ def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray], percent: i
         cells = (np.repeat(column[start:end], part) - low) * len(rows) + owner[np.repeat(first[start:end], part) + offsets]
         overlap = np.bincount(cells)
         cell = np.flatnonzero(overlap)
-        overlap, r, c = overlap[cell], cell % len(rows), cell // len(rows) + low
-        similar = 100 * overlap >= percent * (row_size[r] + column_size[c] - overlap)
-        yield from zip(r[similar].tolist(), c[similar].tolist())
+        yield cell % len(rows), cell // len(rows) + low, overlap[cell]
         start = end
 
 
-def _links(needed: DataFrame, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each block; ``needed`` (block, node), ``rows`` (block, node)."""
+def _product(needed: DataFrame, rows: DataFrame, sets: DataFrame, pick: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Applies ``pick`` to the product of each block's ``rows`` (block, node) with the nodes it ``needed`` (block, node).
+
+    ``sets`` is (node, size, set, last).  ``pick`` gets the block, the overlaps, and node, size and last of both sides.
+    """
     parts = needed.groupBy("block").count().select("block", F.ceil(F.col("count") / BLOCK_COLUMNS).cast("int").alias("parts"))
     row_side = rows.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(True).alias("is_row"))
     column_side = needed.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node", F.lit(False).alias("is_row"))
 
     def multiply(block: pa.Table) -> pa.Table:
-        nodes, is_row = block.column("node").to_numpy(), block.column("is_row").to_numpy()
+        nodes, sizes, last, is_row = (block.column(name).to_numpy() for name in ("node", "size", "last", "is_row"))
         lists = block.column("set").combine_chunks()
         flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-        found = [flat[a:b] for a, b in zip(ends, ends[1:])]
         row, column = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-        links: dict[int, int] = {}
-        if len(row) and len(column):
-            pairs = multiply_block([found[i] for i in row], [found[i] for i in column], percent)
-            links = _roots((int(nodes[row[r]]), int(nodes[column[c]])) for r, c in pairs)
-        out = [(a, b) for a, b in links.items() if a != b]
-        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+        found = multiply_block(*([flat[ends[i]:ends[i + 1]] for i in side] for side in (row, column))) if len(row) and len(column) else ()
+        sides = (part[side] for side in (row, column) for part in (nodes, sizes, last))
+        return pick(block.column("block")[0].as_py(), found, *sides)
+
+    return row_side.union(column_side).join(sets, "node").groupBy("block", "part").applyInArrow(multiply, schema)
+
 
-    return row_side.union(column_side).join(sets, "node").groupBy("block", "part").applyInArrow(multiply, "a bigint, b bigint")
+def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFrame, n: int, percent: int, work: Workspace) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each block.
+
+    The product of the leading n-grams alone bounds each overlap from above, as the rest of one of the two sets is
+    all that can come on top.  Whole sets travel only where that bound leaves a chance.
+    """
+
+    def possible(block, found, row, row_size, row_last, column, column_size, column_last) -> pa.Table:
+        keep_row, keep = np.zeros(len(row), bool), np.zeros(len(column), bool)
+        for r, c, overlap in found:
+            a, b = row_size[r], column_size[c]
+            # the set whose leading n-grams end first has been compared with all of the other's up to there
+            rest = np.where(row_last[r] < column_last[c], _overlap_needed(a, percent), _overlap_needed(b, percent)) - 1
+            rest[row_last[r] == column_last[c]] = np.maximum(a, b)[row_last[r] == column_last[c]]
+            most = overlap + rest
+            chance = ((100 + percent) * most >= percent * (a + b)) & (row[r] != column[c])
+            keep_row[r[chance]] = True
+            keep[c[chance]] = True
+        kept = np.concatenate([row[keep_row], column[keep]])
+        return pa.table({
+            "block": pa.array(np.full(len(kept), block, np.int64)), "node": pa.array(kept), "is_row": pa.array(np.arange(len(kept)) < keep_row.sum()),
+        })
+
+    def similar(block, found, row, row_size, _, column, column_size, __) -> pa.Table:
+        pairs = []
+        for r, c, overlap in found:
+            link = 100 * overlap >= percent * (row_size[r] + column_size[c] - overlap)
+            pairs += zip(row[r[link]].tolist(), column[c[link]].tolist())
+        links = [(a, b) for a, b in _roots(pairs).items() if a != b]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    left = work.keep(_product(needed, rows, leads, possible, "block bigint, node bigint, is_row boolean").distinct())
+    rows, needed = left.where("is_row").drop("is_row"), left.where("NOT is_row").drop("is_row")
+    sets = work.keep(_sets_of(source, left.select("node"), n).withColumn("last", F.lit(0).cast("long")))
+    return _product(needed, rows, sets, similar, "a bigint, b bigint")
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -213,12 +251,13 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     source = documents.select(F.col(doc_id).cast("long").alias("id"), utf8(text).alias("text"))
     sketches = work.keep(_sketches(source, _common_shingles(source, n), n, percent))
     key = ["size", "one", "two"]
-    groups = work.keep(sketches.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("node")))
+    groups = work.keep(
+        sketches.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("node"), F.min_by("lead", "id").alias("lead"), F.min_by("last", "id").alias("last"))
+    )
 
-    leads = sketches.where("size > 0").select("id", "size", "lead").join(groups.select(F.col("node").alias("id"), "size"), ["id", "size"])
-    entries = leads.select(F.explode("lead").alias("shingle"), F.col("id").alias("node"), "size")
+    entries = groups.select(F.explode("lead").alias("shingle"), "node", "size")
     shared = entries.groupBy("shingle").count().where("count > 1")
-    met = work.keep(entries.select("shingle", "node", "size").join(shared, "shingle"))
+    met = work.keep(entries.join(shared, "shingle"))
 
     leaders = met.groupBy("shingle").agg(F.array_distinct(F.array(*(
         F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(seed))) for seed in range(LEADERS)
@@ -229,13 +268,14 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         .where((F.col("node") != F.col("leader.node")) & (100 * F.least(size, leader_size) >= percent * F.greatest(size, leader_size)))
         .select("node", F.col("leader.node").alias("leader")).distinct()
     )
-    sets = work.keep(_sets_of(source, met.select("node").distinct(), n))
+    leads = met.groupBy("node", "size").agg(F.collect_set("shingle").alias("set")).join(groups.select("node", "last"), "node")
+    leads = work.keep(leads.select("node", "size", "set", "last"))
     homes = met.join(leaders.select("shingle", F.col("leaders")[0]["node"].alias("home")), "shingle").groupBy("node").agg(F.min("home").alias("home"))
     homes = work.keep(homes)
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
     needed = pairs.join(rows.select("block", F.col("node").alias("leader")), "leader").select("block", "node").distinct()
-    first = work.keep(_links(needed, rows, sets, percent))
+    first = work.keep(_linked(needed, rows, leads, source, n, percent, work))
 
     # What the leaders have not connected: members outside their meeting's largest component, against all its members.
     component = F.coalesce("component", "node").alias("component")
@@ -255,7 +295,7 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         .where((100 * F.col("size") >= percent * F.col("least")) & (percent * F.col("size") <= 100 * F.col("most")))
         .where("low <> component OR high <> component").select("block", "node").distinct()
     )
-    second = work.keep(_links(needed, outside_rows, sets, percent))
+    second = work.keep(_linked(needed, outside_rows, leads, source, n, percent, work))
 
     components = connected_components(first.union(second), work)
     named = groups.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
@@ -265,5 +305,5 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         )
     )
-    work.drop(sketches, groups, met, pairs, sets, homes, rows, first, placed, open_entries, outside_rows, second)
+    work.drop(sketches, groups, met, pairs, leads, homes, rows, first, placed, open_entries, outside_rows, second)
     return result

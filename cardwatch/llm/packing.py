@@ -6,6 +6,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,7 +33,7 @@ class CachedTokenizer:
     texts are cut there and each part is encoded once.
     """
 
-    KEPT = 200_000
+    KEPT = 60_000
     _LONG_SPACE = re.compile(r"\s (?=\s|$)")
     _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -59,6 +60,12 @@ class CachedTokenizer:
         return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, split)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> CachedTokenizer:
+    """One for each Python process, whose next tasks find its words."""
+    return CachedTokenizer(path)
+
+
 def array_bytes(ids: list[int]) -> bytes:
     import numpy as np
 
@@ -157,7 +164,7 @@ def pack_documents(
     end = array_bytes([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         packer = TieredPacker(TaskContext.get().partitionId() << 33, tiers, step_tokens)
         for batch in batches:
             rows = batch.num_rows

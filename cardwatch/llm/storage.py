@@ -15,17 +15,19 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-        self.made: dict[int, str] = {}
+        self.made: list[tuple[DataFrame, str]] = []
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Writes ``frame`` as Parquet and reads it back: later steps survive lost executors without recomputing it."""
         path = f"{self.folder}/{len(self.made)}"
         frame.write.parquet(path)
         kept = self.spark.read.schema(frame.schema).parquet(path)
-        self.made[id(kept)] = path
+        self.made.append((kept, path))
         return kept
 
     def drop(self, *frames: DataFrame) -> None:
-        for frame in frames:
-            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.made[id(frame)])
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        context = self.spark.sparkContext
+        for kept, name in self.made:
+            if any(kept is frame for frame in frames):
+                path = context._jvm.org.apache.hadoop.fs.Path(name)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,6 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Rows turned into Python values at a time.
+SLICE = 256
+#: Documents are large rows: a session that reads them hands Python fewer at a time than Spark's 10,000.
+BATCH_ROWS = 1_000
+
 # Bytes of ASCII letters, digits and of every non-ASCII character stay; A-Z become a-z; the rest is a space.
 _TERM_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -37,7 +42,10 @@ def per_value(make: Callable[[], Callable[..., Any]], arrow_type: pa.DataType, s
         call = make()
         for columns in batches:
             columns = columns if isinstance(columns, tuple) else (columns,)  # a lone column comes bare
-            yield pa.array([call(*row) for row in zip(*(c.to_pylist() for c in columns))], type=arrow_type)
+            yield pa.concat_arrays([
+                pa.array([call(*row) for row in zip(*(c.slice(at, SLICE).to_pylist() for c in columns))], type=arrow_type)
+                for at in range(0, max(1, len(columns[0])), SLICE)
+            ])
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, spark_type)

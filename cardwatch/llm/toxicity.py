@@ -17,7 +17,7 @@ MAX_EXAMPLES = 20_000
 #: Terms at most, those that tell the labels apart best.
 MAX_TERMS = 4_096
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 512
 
 
 class ExampleIndex:
@@ -105,7 +105,7 @@ class ExampleIndex:
             return self.rate_without, []
         key = tuple(sorted(counts.items()))
         if key not in self.answers:
-            if len(self.answers) > 100_000:
+            if len(self.answers) > 5_000:
                 self.answers.clear()
             found, similar = self.nearest(counts)
             self.answers[key] = float(np.interp(self._vote(found, similar), *self.levels)), self.ids[found].tolist()

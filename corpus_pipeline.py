@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, ngram_join, packing, secret_scan, toxicity
+from cardwatch.llm.jobs import use_small_batches
 from cardwatch.llm.storage import Workspace
 
 
@@ -18,6 +19,7 @@ def _with_length(documents: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that are more likely toxic than not, judged by all labelled examples."""
+    use_small_batches(spark)
     index = toxicity.fit_examples(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return toxicity.score_toxicity(documents, index).where(F.col("toxicity")["score"] < 0.5).drop("toxicity")
 
