@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,7 +56,10 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """
     from cardwatch import __version__
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    # the path as its file system names it, wherever the job is started
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(store.makeQualified(path).toString().encode()).hexdigest()[:10]
     # outputs and stream checkpoints of one package version never mix with another's
     return f"{output_root(spark)}/v{__version__}/{tag}/{job}"
 
@@ -68,3 +70,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder on the file system Spark uses for it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

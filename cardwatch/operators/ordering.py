@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.config import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -19,7 +21,8 @@ def chronological_ids(df: DataFrame, order_cols: list[str], id_col: str = "seq",
     range-partitioned on the order (Spark samples the bounds, so partitions stay
     balanced at any size) and sorted inside each partition.  Each row's position in
     its partition comes from the partition-local counter that Spark keeps in the
-    low bits of ``monotonically_increasing_id``; the only cross-partition data are
+    low bits of ``monotonically_increasing_id``.  The numbered rows are checkpointed:
+    reading them twice from the plan would sample other bounds the second time.  The only cross-partition data are
     the row counts of the partitions, one row per partition, broadcast back as
     offsets.  No window runs over all rows in one task.
     """
@@ -31,6 +34,8 @@ def chronological_ids(df: DataFrame, order_cols: list[str], id_col: str = "seq",
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
     )
+    checkpoint_root(df.sparkSession)
+    ranked = ranked.checkpoint()
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

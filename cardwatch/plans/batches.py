@@ -95,7 +95,7 @@ def export_batch_csv(spark: SparkSession, data_dir: str, batch: str | None = Non
     tx = read_table(spark, data_dir, "card_tx")
     if batch is not None:
         tx = tx.where(F.col("batch_name") == F.lit(batch))
-    csv_io.csv_sink(tx, f"{out_dir}/transactions", partition_by=["batch_name"])
+    csv_io.csv_sink(tx, f"{out_dir}/transactions", partition_by=["batch_name"], whole=batch is None)
     csv_io.csv_sink(read_table(spark, data_dir, "customers"), f"{out_dir}/customers")
     csv_io.csv_sink(read_table(spark, data_dir, "terminals"), f"{out_dir}/terminals")
     back = csv_io.csv_scan(spark, f"{out_dir}/transactions", CARD_TX)

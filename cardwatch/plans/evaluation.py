@@ -91,7 +91,7 @@ def export_predictions(spark: SparkSession, data_dir: str, model: str | None = N
     if run_name is not None:
         rows = rows.where(F.col("run_name") == run_name)
     csv_io.csv_sink(rows.select("model", "run_name", "tx_id", "tx_fraud", "prediction"), out_dir,
-                    partition_by=["model", "run_name"])
+                    partition_by=["model", "run_name"], whole=model is None and run_name is None)
     back = csv_io.csv_scan(spark, out_dir, PREDICTION_EXPORT)
     if model is not None:
         back = back.where(F.col("model") == model)

@@ -19,7 +19,7 @@ from cardwatch.operators.sampling import train_valid_split as split_rows
 from cardwatch.plans.preparation import prepared_frame
 from cardwatch.schemas import NUMERIC_FEATURES
 from cardwatch.sources import csv as csv_io
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, replace_batches
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,7 @@ def scaled_features_all_rows(spark: SparkSession, data_dir: str, out_dir: str |
     out = _fitted_features(spark, rows, rows).select(
         "tx_id", as_array("features").alias("features"), "tx_fraud", "batch_name"
     )
-    out.write.mode("overwrite").partitionBy("batch_name").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("tx_id", "features", "tx_fraud")
+    return replace_batches(out, out_dir, None).select("tx_id", "features", "tx_fraud")
 
 
 def _train(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame | None = None):

@@ -10,7 +10,7 @@ from cardwatch.functions import calendar
 from cardwatch.operators import joins, validation
 from cardwatch.operators.dedupe import dedupe_by_key
 from cardwatch.schemas import PREPARED_FEATURE_COLUMNS
-from cardwatch.sources.tables import parquet_sink, read_table
+from cardwatch.sources.tables import parquet_sink, read_table, replace_batches
 
 PREPARED_COLUMNS = [
     "tx_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud",
@@ -71,16 +71,12 @@ def prepare_batch(spark: SparkSession, data_dir: str, batch: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Prepare one batch (or all) and write it as Parquet, one folder per batch.
 
-    A rerun replaces only the folders of the batches it writes.  Returns the rows
-    read back from the written folders.
+    A rerun for one batch replaces only its folder; a rerun for all replaces every
+    folder.  Returns the rows read back from what was written.
     """
     out_dir = out_dir or config.job_dir(spark, data_dir, "prepared")
     prepared = prepared_frame(spark, data_dir, batch, keep_batch=True)
-    parquet_sink(prepared, out_dir, mode="overwrite", partition_by=["batch_name"])
-    back = spark.read.parquet(out_dir)
-    if batch is not None:
-        back = back.where(F.col("batch_name") == F.lit(batch))
-    return back.select(*PREPARED_COLUMNS)
+    return replace_batches(prepared, out_dir, batch).select(*PREPARED_COLUMNS)
 
 
 def enrich_matched_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +136,7 @@ def validate_raw_batch(spark: SparkSession, data_dir: str, batch: str | None = N
         hot=payment_hot_keys(spark, data_dir),
     )
     staged = checked.withColumn("status", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined"))
-    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    back = replace_batches(staged, out_dir, batch, ("status",))
     return back.where(F.col("status") == "quarantined").select("tx_id", "batch_name", "reason")
 
 

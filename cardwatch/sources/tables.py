@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 
@@ -32,3 +33,20 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "error", partition_by=Non
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def replace_batches(df: DataFrame, path: str, batch: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes ``df`` with one folder per batch and returns what is now stored of it.
+
+    With a ``batch``, only its folder is replaced, also by nothing if the batch has become empty.  Without one, ``df``
+    is the whole table: batches that have left the input leave the output too.
+    """
+    spark, columns = df.sparkSession, df.columns
+    if batch is None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_name", *partition_by)
+        writer.parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*columns)
+    own = f"{path}/batch_name={batch}"
+    rest = df.drop("batch_name")
+    rest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(own)
+    return spark.read.schema(rest.schema).parquet(own).withColumn("batch_name", F.lit(batch)).select(*columns)

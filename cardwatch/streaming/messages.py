@@ -117,10 +117,9 @@ def as_text(messages: DataFrame) -> DataFrame:
 def click_page(messages: DataFrame) -> DataFrame:
     """Click messages with their integer ``page_id`` (null when missing or unreadable)."""
     text = payloads.bytes_to_text(F.col("value"))
-    parsed = payloads.json_field_literals(messages, text, ["page_id"])
-    page = F.col("_fields.page_id")
-    whole = F.when(page.rlike(r"^-?[0-9]+$"), page.try_cast("bigint"))
-    return parsed.withColumn("page_id", whole).drop("_fields")
+    # read as a number, so that the text "5" is no page id
+    page = F.from_json(text, "page_id bigint", payloads.JSON_OPTIONS)["page_id"]
+    return messages.withColumn("page_id", F.when(payloads.is_one_json_object(text), page))
 
 
 def feature_messages(prepared: DataFrame) -> DataFrame:

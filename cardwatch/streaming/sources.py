@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.config import is_folder
 from cardwatch.schemas import TX_MESSAGES
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -24,14 +25,16 @@ def _kafka_rows(df: DataFrame) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None,
-                  file_glob: str | None = "tx_messages.parquet", files_per_trigger: int = 1,
+                  file_glob: str | None = "tx_messages.parquet", files_per_trigger: int = 1000,
                   start: str = "earliest") -> DataFrame:
     """A streaming DataFrame of messages in the message-bus schema."""
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", start).options(**(options or {}))
         return _kafka_rows(reader.load())
     reader = spark.readStream.schema(TX_MESSAGES).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{path}/{file_glob}"):
+        path = f"{path}/{file_glob}"  # a table that Spark wrote is a folder of files
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.format(fmt).options(**(options or {})).load(path).select(*MESSAGE_COLUMNS)
 

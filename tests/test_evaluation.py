@@ -79,7 +79,7 @@ def test_t_test_without_variance(spark):
     lower = [("logistic", 0.4)] * 3 + [("forest", 0.5)] * 3
     r = bootstrap.pooled_t_test(spark.createDataFrame(lower, "model string, f1 double"), "model", "f1",
                                 "logistic", "forest").first()
-    assert r.p_value == 1.0
+    assert r.p_value == 0.0 and r.reject is True
 
 
 def _u(*parts):
