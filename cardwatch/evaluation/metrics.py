@@ -161,15 +161,17 @@ def curve_areas(df: DataFrame, label: str = "tx_fraud", score: str = "probabilit
 
 
 def card_precision_at_k(df: DataFrame, k: int = 100, card: str = "customer_id", ts: str = "tx_datetime",
-                        label: str = "tx_fraud", score: str = "probability", by=("model",)) -> DataFrame:
+                        label: str = "tx_fraud", score: str = "probability", by=("model",), day: str | None = None) -> DataFrame:
     """Daily share of defrauded cards among the k highest-scored cards, averaged over days.
 
+    Days are the dates of ``ts``, or the values of the column ``day`` where it is given.
+
     Each card's day is one row (its highest score and label).  The per-day top k is a
     ``row_number() <= k`` filter, which Spark evaluates with a partial group limit
     before the shuffle, so a day with many cards never reaches one task whole.
     """
     by = list(by)
-    cards = df.where(F.col(score).isNotNull()).groupBy(*by, F.to_date(ts).alias("_day"), card).agg(
+    cards = df.where(F.col(score).isNotNull()).groupBy(*by, (F.to_date(ts) if day is None else F.col(day)).alias("_day"), card).agg(
         F.max(score).alias("_score"), F.max(label).alias("_fraud")
     )
     top = lowest_n_per_group(cards, by + ["_day"], [F.col("_score").desc(), F.col(card).asc()], k)

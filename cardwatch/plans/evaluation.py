@@ -51,6 +51,29 @@ def card_precision_at_k(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
     return metrics.card_precision_at_k(_scores(spark, data_dir), k)
 
 
+def card_precision_at_k_by_batch(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Card precision@k of each model on each arrival batch.
+
+    A payment that arrived late counts on its batch's first day: nobody could check it earlier.
+    """
+    arrivals = read_table(spark, data_dir, "card_tx").select(
+        "tx_id", "batch_name", F.greatest("tx_time_days", F.lit(0)).alias("day")
+    ).distinct()
+    scores = _scores(spark, data_dir).join(arrivals, "tx_id")
+    return metrics.card_precision_at_k(scores, k, by=("model", "batch_name"), day="day")
+
+
+# Reference SQL of card precision@100 by batch.
+CARD_PRECISION_BY_BATCH_SQL = """
+WITH cards AS (
+  SELECT model, batch_name, greatest(tx_time_days, 0) AS day, s.customer_id, max(probability) AS score, max(s.tx_fraud) AS fraud
+  FROM scored_tx s JOIN card_tx t USING (tx_id) WHERE probability IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model, batch_name, day ORDER BY score DESC, customer_id) AS place FROM cards),
+days AS (SELECT model, batch_name, day, count(*) FILTER (WHERE place <= 100 AND fraud = 1) / 100.0 AS hits FROM ranked GROUP BY ALL)
+SELECT model, batch_name, count(*) AS n_days, avg(hits) AS cp_at_k FROM days GROUP BY ALL
+"""
+
+
 def bootstrap_resample(spark: SparkSession, data_dir: str, replicates: int = bootstrap.REPLICATES,
                        seed: int = bootstrap.SEED) -> DataFrame:
     rows = _scores(spark, data_dir).where(F.col("prediction").isNotNull()).select("model", "tx_id")

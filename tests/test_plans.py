@@ -1,5 +1,7 @@
 """Physical plans keep the properties that matter at scale."""
 
+from pyspark.sql import functions as F
+
 from cardwatch.plans import batches, geo, labelling, preparation
 
 
@@ -29,9 +31,11 @@ def test_batch_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_gapless_ids_avoid_a_single_partition_window(spark, sf_small):
-    plan = _plan(batches.chronological_ids(spark, sf_small))
-    # the only window runs over one row per partition, after a range exchange of the facts
-    assert "rangepartitioning" in plan
+    # the rows are numbered in several partitions, each of which holds one range of the order
+    numbered = batches.chronological_ids(spark, sf_small).withColumn("part", F.spark_partition_id())
+    ranges = sorted(tuple(r)[1:] for r in numbered.groupBy("part").agg(F.min("seq"), F.max("seq")).collect())
+    assert len(ranges) > 1
+    assert all(last + 1 == first for (_, last), (first, _) in zip(ranges, ranges[1:]))
 
 
 def test_top_k_per_day_is_limited_before_the_shuffle(spark, sf_small):
