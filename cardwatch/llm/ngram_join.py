@@ -17,10 +17,9 @@ from cardwatch.llm.text import utf8, words
 N = 5
 PERCENT = 80
 #: Documents looked at to learn which n-grams are common.  It sets only the order in which n-grams are compared.
-ORDER_SAMPLE = 8_000
+ORDER_SAMPLE = 20_000
 #: Documents on each side of one block of the product.
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 2_048
-LEADERS = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ID_BITS = 26
 
@@ -241,7 +240,7 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
     1. Equal sets become one node, so copies are never paired.
     2. Nodes meet where they share a leading n-gram (see ``_sketches``).
-    3. Each is multiplied with a few leaders of each such meeting.  Then only nodes outside the meeting's
+    3. Each is multiplied with one leader of each such meeting.  Then only nodes outside the meeting's
        largest component are multiplied with its other members.
 
     An empty or null text has no n-grams and no links.  Rows without an id get a null component.  Repeated rows
@@ -259,18 +258,16 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     shared = entries.groupBy("shingle").count().where("count > 1")
     met = work.keep(entries.join(shared, "shingle"))
 
-    leaders = met.groupBy("shingle").agg(F.array_distinct(F.array(*(
-        F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(seed))) for seed in range(LEADERS)
-    ))).alias("leaders"))
+    leaders = met.groupBy("shingle").agg(F.min_by(F.struct("node", "size"), F.xxhash64("node")).alias("leader"))
     size, leader_size = F.col("size"), F.col("leader.size")
     pairs = work.keep(
-        met.join(leaders, "shingle").select("node", "size", F.explode("leaders").alias("leader"))
+        met.join(leaders, "shingle")
         .where((F.col("node") != F.col("leader.node")) & (100 * F.least(size, leader_size) >= percent * F.greatest(size, leader_size)))
         .select("node", F.col("leader.node").alias("leader")).distinct()
     )
     leads = met.groupBy("node", "size").agg(F.collect_set("shingle").alias("set")).join(groups.select("node", "last"), "node")
     leads = work.keep(leads.select("node", "size", "set", "last"))
-    homes = met.join(leaders.select("shingle", F.col("leaders")[0]["node"].alias("home")), "shingle").groupBy("node").agg(F.min("home").alias("home"))
+    homes = met.join(leaders.select("shingle", F.col("leader.node").alias("home")), "shingle").groupBy("node").agg(F.min("home").alias("home"))
     homes = work.keep(homes)
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
