@@ -218,7 +218,9 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
     left = work.keep(_product(needed, rows, leads, possible, "block bigint, node bigint, is_row boolean").distinct())
     rows, needed = left.where("is_row").drop("is_row"), left.where("NOT is_row").drop("is_row")
     sets = work.keep(_sets_of(source, left.select("node"), n).withColumn("last", F.lit(0).cast("long")))
-    return _product(needed, rows, sets, similar, "a bigint, b bigint")
+    links = work.keep(_product(needed, rows, sets, similar, "a bigint, b bigint"))
+    work.drop(left, sets)
+    return links
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -272,16 +274,19 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
     needed = pairs.join(rows.select("block", F.col("node").alias("leader")), "leader").select("block", "node").distinct()
-    first = work.keep(_linked(needed, rows, leads, source, n, percent, work))
+    first = _linked(needed, rows, leads, source, n, percent, work)
+    work.drop(pairs, rows)
 
     # What the leaders have not connected: members outside their meeting's largest component, against all its members.
     component = F.coalesce("component", "node").alias("component")
     placed = work.keep(met.where("count > 2").join(connected_components(first, work), "node", "left").select("shingle", "node", "size", component))
+    work.drop(met)
     largest = (
         placed.groupBy("shingle", "component").count().groupBy("shingle")
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     )
     open_entries = work.keep(placed.join(largest, "shingle"))
+    work.drop(placed)
     outside = open_entries.where("component <> largest")
     outside_rows = work.keep(_blocks(outside.select("node").distinct().join(homes, "node")))
     by_block = outside.join(outside_rows, "node").groupBy("shingle", "block").agg(
@@ -292,7 +297,8 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         .where((100 * F.col("size") >= percent * F.col("least")) & (percent * F.col("size") <= 100 * F.col("most")))
         .where("low <> component OR high <> component").select("block", "node").distinct()
     )
-    second = work.keep(_linked(needed, outside_rows, leads, source, n, percent, work))
+    second = _linked(needed, outside_rows, leads, source, n, percent, work)
+    work.drop(open_entries, outside_rows, leads, homes)
 
     components = connected_components(first.union(second), work)
     named = groups.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
@@ -302,5 +308,5 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         )
     )
-    work.drop(sketches, groups, met, pairs, leads, homes, rows, first, placed, open_entries, outside_rows, second)
+    work.drop(sketches, groups, first, second)
     return result

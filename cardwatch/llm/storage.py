@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.config import checkpoint_root
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A new folder for one run's intermediate tables; ``drop`` removes tables that this object wrote."""
@@ -18,9 +20,17 @@ class Workspace:
         self.made: list[tuple[DataFrame, str]] = []
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        """Writes ``frame`` as Parquet and reads it back: later steps survive lost executors without recomputing it."""
+        """Writes ``frame`` as Parquet and reads it back: later steps survive lost executors without recomputing it.
+
+        The shuffle files of the write go as soon as it ends, for nothing reads them again.
+        """
         path = f"{self.folder}/{len(self.made)}"
-        frame.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_SHUFFLES, "false")
+        self.spark.conf.set(_CLEAN_SHUFFLES, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_SHUFFLES, before)
         kept = self.spark.read.schema(frame.schema).parquet(path)
         self.made.append((kept, path))
         return kept
