@@ -164,34 +164,41 @@ def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray]) -> Iterato
 
 
 def _product(needed: DataFrame, rows: DataFrame, sets: DataFrame, pick: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Applies ``pick`` to the product of each block's ``rows`` (block, node) with the nodes it ``needed`` (block, node).
+    """Applies ``pick`` to the product of each block's ``rows`` with the nodes it ``needed``, both (block, node, component).
 
-    ``sets`` is (node, size, set, last).  ``pick`` gets the block, the overlaps, and node, size and last of both sides.
+    ``sets`` is (node, size, set, last).  ``pick`` gets the block, the overlaps between different components, and
+    node, component, size and last of both sides.
     """
     parts = needed.groupBy("block").count().select("block", F.ceil(F.col("count") / BLOCK_COLUMNS).cast("int").alias("parts"))
-    row_side = rows.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(True).alias("is_row"))
-    column_side = needed.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node", F.lit(False).alias("is_row"))
+    row_side = rows.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "component", F.lit(True).alias("is_row"))
+    column_side = needed.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node", "component", F.lit(False).alias("is_row"))
 
     def multiply(block: pa.Table) -> pa.Table:
-        nodes, sizes, last, is_row = (block.column(name).to_numpy() for name in ("node", "size", "last", "is_row"))
+        nodes, component, sizes, last, is_row = (
+            block.column(name).to_numpy() for name in ("node", "component", "size", "last", "is_row")
+        )
         lists = block.column("set").combine_chunks()
         flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
         row, column = np.flatnonzero(is_row), np.flatnonzero(~is_row)
         found = multiply_block(*([flat[ends[i]:ends[i + 1]] for i in side] for side in (row, column))) if len(row) and len(column) else ()
-        sides = (part[side] for side in (row, column) for part in (nodes, sizes, last))
-        return pick(block.column("block")[0].as_py(), found, *sides)
+        apart = (
+            (r[other], c[other], overlap[other])
+            for r, c, overlap in found for other in [component[row[r]] != component[column[c]]]
+        )
+        sides = (part[side] for side in (row, column) for part in (nodes, component, sizes, last))
+        return pick(block.column("block")[0].as_py(), apart, *sides)
 
     return row_side.union(column_side).join(sets, "node").groupBy("block", "part").applyInArrow(multiply, schema)
 
 
 def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFrame, n: int, percent: int, work: Workspace) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each block.
+    """Links (a, b) that, with the components known so far, connect all similar documents of each block.
 
     The product of the leading n-grams alone bounds each overlap from above, as the rest of one of the two sets is
     all that can come on top.  Whole sets travel only where that bound leaves a chance.
     """
 
-    def possible(block, found, row, row_size, row_last, column, column_size, column_last) -> pa.Table:
+    def possible(block, found, row, row_component, row_size, row_last, column, column_component, column_size, column_last) -> pa.Table:
         keep_row, keep = np.zeros(len(row), bool), np.zeros(len(column), bool)
         for r, c, overlap in found:
             a, b = row_size[r], column_size[c]
@@ -199,15 +206,17 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
             rest = np.where(row_last[r] < column_last[c], _overlap_needed(a, percent), _overlap_needed(b, percent)) - 1
             rest[row_last[r] == column_last[c]] = np.maximum(a, b)[row_last[r] == column_last[c]]
             most = overlap + rest
-            chance = ((100 + percent) * most >= percent * (a + b)) & (row[r] != column[c])
+            chance = (100 + percent) * most >= percent * (a + b)
             keep_row[r[chance]] = True
             keep[c[chance]] = True
         kept = np.concatenate([row[keep_row], column[keep]])
         return pa.table({
-            "block": pa.array(np.full(len(kept), block, np.int64)), "node": pa.array(kept), "is_row": pa.array(np.arange(len(kept)) < keep_row.sum()),
+            "block": pa.array(np.full(len(kept), block, np.int64)), "node": pa.array(kept),
+            "component": pa.array(np.concatenate([row_component[keep_row], column_component[keep]])),
+            "is_row": pa.array(np.arange(len(kept)) < keep_row.sum()),
         })
 
-    def similar(block, found, row, row_size, _, column, column_size, __) -> pa.Table:
+    def similar(block, found, row, _, row_size, __, column, ___, column_size, ____) -> pa.Table:
         pairs = []
         for r, c, overlap in found:
             link = 100 * overlap >= percent * (row_size[r] + column_size[c] - overlap)
@@ -215,7 +224,7 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
         links = [(a, b) for a, b in _roots(pairs).items() if a != b]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    left = work.keep(_product(needed, rows, leads, possible, "block bigint, node bigint, is_row boolean").distinct())
+    left = work.keep(_product(needed, rows, leads, possible, "block bigint, node bigint, component bigint, is_row boolean").distinct())
     rows, needed = left.where("is_row").drop("is_row"), left.where("NOT is_row").drop("is_row")
     sets = work.keep(_sets_of(source, left.select("node"), n).withColumn("last", F.lit(0).cast("long")))
     links = work.keep(_product(needed, rows, sets, similar, "a bigint, b bigint"))
@@ -274,7 +283,8 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
     needed = pairs.join(rows.select("block", F.col("node").alias("leader")), "leader").select("block", "node").distinct()
-    first = _linked(needed, rows, leads, source, n, percent, work)
+    alone = F.col("node").alias("component")
+    first = _linked(needed.select("*", alone), rows.select("*", alone), leads, source, n, percent, work)
     work.drop(pairs, rows)
 
     # What the leaders have not connected: members outside their meeting's largest component, against all its members.
@@ -288,14 +298,14 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     open_entries = work.keep(placed.join(largest, "shingle"))
     work.drop(placed)
     outside = open_entries.where("component <> largest")
-    outside_rows = work.keep(_blocks(outside.select("node").distinct().join(homes, "node")))
-    by_block = outside.join(outside_rows, "node").groupBy("shingle", "block").agg(
+    outside_rows = work.keep(_blocks(outside.select("node", "component").distinct().join(homes, "node")))
+    by_block = outside.join(outside_rows.select("node", "block"), "node").groupBy("shingle", "block").agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"),
     )
     needed = (
         open_entries.select("shingle", "node", "size", "component").join(by_block, "shingle")
         .where((100 * F.col("size") >= percent * F.col("least")) & (percent * F.col("size") <= 100 * F.col("most")))
-        .where("low <> component OR high <> component").select("block", "node").distinct()
+        .where("low <> component OR high <> component").select("block", "node", "component").distinct()
     )
     second = _linked(needed, outside_rows, leads, source, n, percent, work)
     work.drop(open_entries, outside_rows, leads, homes)
