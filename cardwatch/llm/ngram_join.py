@@ -22,6 +22,8 @@ ORDER_SAMPLE = 20_000
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 2_048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ID_BITS = 26
+#: Bits of a set's parity field.
+PARITY_BITS = 512
 
 
 def shingle_set(raw: bytes | None, n: int = N) -> np.ndarray:
@@ -38,6 +40,15 @@ def shingle_set(raw: bytes | None, n: int = N) -> np.ndarray:
     return np.unique(out).view(np.int64)
 
 
+def parity_field(shingles: np.ndarray) -> bytes:
+    """Whether each of ``PARITY_BITS`` buckets holds an odd number of the set's n-grams.
+
+    Each n-gram that only one of two sets has flips one bit, so the fields differ in at most as many bits as the sets
+    differ in n-grams.
+    """
+    return np.packbits(np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _overlap_needed(size, percent: int):
     return (percent * size + 99) // 100
 
@@ -67,13 +78,14 @@ def _sketches(documents: DataFrame, common: np.ndarray, n: int, percent: int) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, one, two, lead, last = [], [], [], [], []
+            sizes, one, two, lead, last, parity = [], [], [], [], [], []
             for raw in batch.column(1).to_pylist():
                 found = shingle_set(raw, n)
                 size = len(found)
                 sizes.append(size)
                 one.append(int(found.sum()))
                 two.append(int(np.bitwise_xor.reduce((found.view(np.uint64) * _MIX) >> np.uint64(1), initial=np.uint64(0))))
+                parity.append(parity_field(found))
                 late = np.zeros(size, bool)
                 if len(shared.value) and size:
                     late = shared.value[np.minimum(np.searchsorted(shared.value, found), len(shared.value) - 1)] == found
@@ -84,11 +96,11 @@ def _sketches(documents: DataFrame, common: np.ndarray, n: int, percent: int) ->
                 last.append((int(found[end]) % (1 << 64) >> 2) + (int(late[end]) << 62) if size else 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(lead, pa.list_(pa.int64())), pa.array(last, pa.int64())],
-                ["id", "size", "one", "two", "lead", "last"],
+                 pa.array(lead, pa.list_(pa.int64())), pa.array(last, pa.int64()), pa.array(parity, pa.binary())],
+                ["id", "size", "one", "two", "lead", "last", "parity"],
             )
 
-    return documents.mapInArrow(run, "id bigint, size bigint, one bigint, two bigint, lead array<bigint>, last bigint")
+    return documents.mapInArrow(run, "id bigint, size bigint, one bigint, two bigint, lead array<bigint>, last bigint, parity binary")
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -166,17 +178,16 @@ def multiply_block(rows: list[np.ndarray], columns: list[np.ndarray]) -> Iterato
 def _product(needed: DataFrame, rows: DataFrame, sets: DataFrame, pick: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Applies ``pick`` to the product of each block's ``rows`` with the nodes it ``needed``, both (block, node, component).
 
-    ``sets`` is (node, size, set, last).  ``pick`` gets the block, the overlaps between different components, and
-    node, component, size and last of both sides.
+    ``sets`` has node, size, set and what else ``pick`` needs.  ``pick`` gets the block, the overlaps between
+    different components, and the columns of both sides by name.
     """
     parts = needed.groupBy("block").count().select("block", F.ceil(F.col("count") / BLOCK_COLUMNS).cast("int").alias("parts"))
     row_side = rows.join(parts, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "component", F.lit(True).alias("is_row"))
     column_side = needed.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node", "component", F.lit(False).alias("is_row"))
 
     def multiply(block: pa.Table) -> pa.Table:
-        nodes, component, sizes, last, is_row = (
-            block.column(name).to_numpy() for name in ("node", "component", "size", "last", "is_row")
-        )
+        columns = {name: block.column(name).to_numpy() for name in block.column_names if name not in ("block", "part", "set")}
+        component, is_row = columns["component"], columns["is_row"]
         lists = block.column("set").combine_chunks()
         flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
         row, column = np.flatnonzero(is_row), np.flatnonzero(~is_row)
@@ -185,7 +196,7 @@ def _product(needed: DataFrame, rows: DataFrame, sets: DataFrame, pick: Callable
             (r[other], c[other], overlap[other])
             for r, c, overlap in found for other in [component[row[r]] != component[column[c]]]
         )
-        sides = (part[side] for side in (row, column) for part in (nodes, component, sizes, last))
+        sides = ({name: values[side] for name, values in columns.items()} for side in (row, column))
         return pick(block.column("block")[0].as_py(), apart, *sides)
 
     return row_side.union(column_side).join(sets, "node").groupBy("block", "part").applyInArrow(multiply, schema)
@@ -195,38 +206,43 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
     """Links (a, b) that, with the components known so far, connect all similar documents of each block.
 
     The product of the leading n-grams alone bounds each overlap from above, as the rest of one of the two sets is
-    all that can come on top.  Whole sets travel only where that bound leaves a chance.
+    all that can come on top; so do the parity fields.  Whole sets travel only where both bounds leave a chance.
     """
 
-    def possible(block, found, row, row_component, row_size, row_last, column, column_component, column_size, column_last) -> pa.Table:
-        keep_row, keep = np.zeros(len(row), bool), np.zeros(len(column), bool)
+    def possible(block, found, row, column) -> pa.Table:
+        keep_row, keep = np.zeros(len(row["node"]), bool), np.zeros(len(column["node"]), bool)
+        fields, others = (np.frombuffer(b"".join(side["parity"]), np.uint64).reshape(-1, PARITY_BITS // 64) for side in (row, column))
         for r, c, overlap in found:
-            a, b = row_size[r], column_size[c]
+            a, b, a_last, b_last = row["size"][r], column["size"][c], row["last"][r], column["last"][c]
             # the set whose leading n-grams end first has been compared with all of the other's up to there
-            rest = np.where(row_last[r] < column_last[c], _overlap_needed(a, percent), _overlap_needed(b, percent)) - 1
-            rest[row_last[r] == column_last[c]] = np.maximum(a, b)[row_last[r] == column_last[c]]
-            most = overlap + rest
-            chance = (100 + percent) * most >= percent * (a + b)
+            rest = np.where(a_last < b_last, _overlap_needed(a, percent), _overlap_needed(b, percent)) - 1
+            most = overlap + np.where(a_last == b_last, np.maximum(a, b), rest)
+            chance = np.flatnonzero((100 + percent) * most >= percent * (a + b))
+            r, c, both = r[chance], c[chance], (a + b)[chance]
+            apart = np.bitwise_count(fields[r] ^ others[c]).sum(1, dtype=np.int64)
+            chance = (100 + percent) * (both - apart) >= 2 * percent * both
             keep_row[r[chance]] = True
             keep[c[chance]] = True
-        kept = np.concatenate([row[keep_row], column[keep]])
+
+        def kept(name: str) -> pa.Array:
+            return pa.array(np.concatenate([row[name][keep_row], column[name][keep]]))
+
+        nodes = kept("node")
         return pa.table({
-            "block": pa.array(np.full(len(kept), block, np.int64)), "node": pa.array(kept),
-            "component": pa.array(np.concatenate([row_component[keep_row], column_component[keep]])),
-            "is_row": pa.array(np.arange(len(kept)) < keep_row.sum()),
+            "block": pa.array(np.full(len(nodes), block, np.int64)), "node": nodes, "component": kept("component"), "is_row": kept("is_row"),
         })
 
-    def similar(block, found, row, _, row_size, __, column, ___, column_size, ____) -> pa.Table:
+    def similar(block, found, row, column) -> pa.Table:
         pairs = []
         for r, c, overlap in found:
-            link = 100 * overlap >= percent * (row_size[r] + column_size[c] - overlap)
-            pairs += zip(row[r[link]].tolist(), column[c[link]].tolist())
+            link = 100 * overlap >= percent * (row["size"][r] + column["size"][c] - overlap)
+            pairs += zip(row["node"][r[link]].tolist(), column["node"][c[link]].tolist())
         links = [(a, b) for a, b in _roots(pairs).items() if a != b]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     left = work.keep(_product(needed, rows, leads, possible, "block bigint, node bigint, component bigint, is_row boolean").distinct())
     rows, needed = left.where("is_row").drop("is_row"), left.where("NOT is_row").drop("is_row")
-    sets = work.keep(_sets_of(source, left.select("node"), n).withColumn("last", F.lit(0).cast("long")))
+    sets = work.keep(_sets_of(source, left.select("node"), n))
     links = work.keep(_product(needed, rows, sets, similar, "a bigint, b bigint"))
     work.drop(left, sets)
     return links
@@ -262,7 +278,7 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     sketches = work.keep(_sketches(source, _common_shingles(source, n), n, percent))
     key = ["size", "one", "two"]
     groups = work.keep(
-        sketches.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("node"), F.min_by("lead", "id").alias("lead"), F.min_by("last", "id").alias("last"))
+        sketches.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("node"), F.min_by("lead", "id").alias("lead"), F.min_by("last", "id").alias("last"), F.min_by("parity", "id").alias("parity"))
     )
 
     entries = groups.select(F.explode("lead").alias("shingle"), "node", "size")
@@ -276,8 +292,8 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         .where((F.col("node") != F.col("leader.node")) & (100 * F.least(size, leader_size) >= percent * F.greatest(size, leader_size)))
         .select("node", F.col("leader.node").alias("leader")).distinct()
     )
-    leads = met.groupBy("node", "size").agg(F.collect_set("shingle").alias("set")).join(groups.select("node", "last"), "node")
-    leads = work.keep(leads.select("node", "size", "set", "last"))
+    leads = met.groupBy("node", "size").agg(F.collect_set("shingle").alias("set")).join(groups.select("node", "last", "parity"), "node")
+    leads = work.keep(leads.select("node", "size", "set", "last", "parity"))
     homes = met.join(leaders.select("shingle", F.col("leader.node").alias("home")), "shingle").groupBy("node").agg(F.min("home").alias("home"))
     homes = work.keep(homes)
 
