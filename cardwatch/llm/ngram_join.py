@@ -296,6 +296,9 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     leads = work.keep(leads.select("node", "size", "set", "last", "parity"))
     homes = met.join(leaders.select("shingle", F.col("leader.node").alias("home")), "shingle").groupBy("node").agg(F.min("home").alias("home"))
     homes = work.keep(homes)
+    # the leading n-grams have served their turn
+    ids, members = work.keep(sketches.select("id", *key)), work.keep(groups.select("node", *key))
+    work.drop(sketches, groups)
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
     needed = pairs.join(rows.select("block", F.col("node").alias("leader")), "leader").select("block", "node").distinct()
@@ -327,12 +330,12 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     work.drop(open_entries, outside_rows, leads, homes)
 
     components = connected_components(first.union(second), work)
-    named = groups.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
+    named = members.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
     result = work.keep(
-        sketches.select("id", *key).join(named, key, "left").select(
+        ids.join(named, key, "left").select(
             F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
             F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         )
     )
-    work.drop(sketches, groups, first, second)
+    work.drop(ids, members, first, second)
     return result
