@@ -22,8 +22,8 @@ ORDER_SAMPLE = 20_000
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 2_048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ID_BITS = 26
-#: Bits of a set's parity field.
-PARITY_BITS = 512
+#: Bytes of parity fields compared at a time.
+_FIELD_BYTES = 32 << 20
 
 
 def shingle_set(raw: bytes | None, n: int = N) -> np.ndarray:
@@ -41,12 +41,35 @@ def shingle_set(raw: bytes | None, n: int = N) -> np.ndarray:
 
 
 def parity_field(shingles: np.ndarray) -> bytes:
-    """Whether each of ``PARITY_BITS`` buckets holds an odd number of the set's n-grams.
+    """Whether each bucket of n-grams, by their lowest bits, holds an odd number of the set's n-grams.
 
-    Each n-gram that only one of two sets has flips one bit, so the fields differ in at most as many bits as the sets
-    differ in n-grams.
+    There are as many buckets as n-grams, rounded up to a power of two and at least 64.  Each n-gram that only one of
+    two sets has flips one bit, so fields of one length differ in at most as many bits as the sets differ in n-grams.
     """
-    return np.packbits(np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes()
+    buckets = 1 << max(6, (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount(shingles & (buckets - 1), minlength=buckets) & 1).tobytes()
+
+
+def least_differences(fields: list[bytes], others: list[bytes], at: np.ndarray, other_at: np.ndarray) -> np.ndarray:
+    """For each pair ``fields[at], others[other_at]``: a number of n-grams in which the two sets differ at least.
+
+    The longer field of a pair is folded to the length of the other, which joins its buckets.
+    """
+    length, other_length = (np.array(list(map(len, side)))[places] for side, places in ((fields, at), (others, other_at)))
+    shorter, least = np.minimum(length, other_length), np.zeros(len(at), np.int64)
+    for width in np.unique(shorter).tolist():
+        pairs = np.flatnonzero(shorter == width)
+        sides = []
+        for side, places in ((fields, at[pairs]), (others, other_at[pairs])):
+            used, place = np.unique(places, return_inverse=True)
+            folded = [np.bitwise_xor.reduce(np.frombuffer(side[i], np.uint64).reshape(-1, width // 8)) for i in used]
+            sides.append((np.stack(folded), place))
+        (left, left_at), (right, right_at) = sides
+        step = max(1, _FIELD_BYTES // width)
+        for start in range(0, len(pairs), step):
+            part = slice(start, start + step)
+            least[pairs[part]] = np.bitwise_count(left[left_at[part]] ^ right[right_at[part]]).sum(1, dtype=np.int64)
+    return least
 
 
 def _overlap_needed(size, percent: int):
@@ -211,7 +234,6 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
 
     def possible(block, found, row, column) -> pa.Table:
         keep_row, keep = np.zeros(len(row["node"]), bool), np.zeros(len(column["node"]), bool)
-        fields, others = (np.frombuffer(b"".join(side["parity"]), np.uint64).reshape(-1, PARITY_BITS // 64) for side in (row, column))
         for r, c, overlap in found:
             a, b, a_last, b_last = row["size"][r], column["size"][c], row["last"][r], column["last"][c]
             # the set whose leading n-grams end first has been compared with all of the other's up to there
@@ -219,7 +241,7 @@ def _linked(needed: DataFrame, rows: DataFrame, leads: DataFrame, source: DataFr
             most = overlap + np.where(a_last == b_last, np.maximum(a, b), rest)
             chance = np.flatnonzero((100 + percent) * most >= percent * (a + b))
             r, c, both = r[chance], c[chance], (a + b)[chance]
-            apart = np.bitwise_count(fields[r] ^ others[c]).sum(1, dtype=np.int64)
+            apart = least_differences(row["parity"], column["parity"], r, c)
             chance = (100 + percent) * (both - apart) >= 2 * percent * both
             keep_row[r[chance]] = True
             keep[c[chance]] = True

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
+
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.ngram_join import similar_groups
+from cardwatch.llm.ngram_join import least_differences, parity_field, similar_groups
 from cardwatch.llm.storage import Workspace
 
 
@@ -59,3 +61,17 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "test")).collect()
     assert {r.node: r.component for r in found} == {**{k: 10 for k in range(10, 41)}, **{k: 100 for k in range(100, 160)}}
+
+
+def test_parity_fields_never_overstate_differences():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(-(1 << 62), 1 << 62, 6_000)
+    sets = [np.unique(rng.choice(pool, size, replace=False)) for size in (1, 2, 63, 64, 65, 900, 1_100, 5_000, 5_900)]
+    sets.append(sets[-1][30:])
+    fields = list(map(parity_field, sets))
+    a, b = (side.ravel() for side in np.indices((len(sets), len(sets))))
+    least = least_differences(fields, fields, a, b)
+    apart = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    assert (least <= apart).all() and (least[a == b] == 0).all()
+    # two long sets with half of their n-grams in common are told apart
+    assert least[(a == 6) & (b == 5)] > 0.12 * (1_100 + 900)
