@@ -16,12 +16,13 @@ from cardwatch.llm.text import utf8, words
 
 N = 5
 PERCENT = 80
-#: Documents looked at to learn which n-grams are common.  It sets only the order in which n-grams are compared.
-ORDER_SAMPLE = 20_000
+#: One in so many documents is looked at to learn which n-grams are common, and how many of those must have one.
+#: They set only the order in which n-grams are compared.
+ORDER_SHARE, ORDER_COUNT = 10, 3
 #: Documents on each side of one block of the product.
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 2_048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_ID_BITS = 26
+_FIELD_BITS = 26
 #: Bytes of parity fields compared at a time.
 _FIELD_BYTES = 32 << 20
 
@@ -76,10 +77,29 @@ def _overlap_needed(size, percent: int):
     return (percent * size + 99) // 100
 
 
+def _bit_field(values: DataFrame) -> np.ndarray:
+    """A field of fixed size with a bit for each number in the first column, chosen by its lowest bits."""
+    bit = F.col(values.columns[0]).bitwiseAND(F.lit((1 << _FIELD_BITS) - 1))
+    words_set = (
+        values.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("at"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 31 AS INT)))").alias("bits")).toArrow()
+    )
+    field = np.zeros(1 << (_FIELD_BITS - 5), np.uint32)
+    field[words_set.column(0).to_numpy()] = words_set.column(1).to_numpy().astype(np.uint32)
+    return field
+
+
+def _is_set(field: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bit = values & ((1 << _FIELD_BITS) - 1)
+    return (field[bit >> 5] >> (bit & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
 def _common_shingles(documents: DataFrame, n: int) -> np.ndarray:
-    """N-grams that four or more documents of a bounded sample have."""
-    share = min(1.0, ORDER_SAMPLE / max(1, documents.count()))
-    sample = documents.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Bit field of the n-grams that about ``ORDER_SHARE * ORDER_COUNT`` documents or more have.
+
+    Any n-gram may share a bit with a common one: every order of n-grams gives the same links.
+    """
+    sample = documents.where(F.pmod(F.xxhash64("id"), F.lit(ORDER_SHARE)) == 0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,8 +107,8 @@ def _common_shingles(documents: DataFrame, n: int) -> np.ndarray:
             if sets:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets))], ["shingle"])
 
-    found = sample.mapInArrow(run, "shingle bigint").groupBy("shingle").count().where("count >= 4").select("shingle")
-    return np.sort(found.toArrow().column(0).to_numpy())
+    counts = sample.mapInArrow(run, "shingle bigint").groupBy("shingle").count()
+    return _bit_field(counts.where(F.col("count") >= ORDER_COUNT).select("shingle"))
 
 
 def _sketches(documents: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -109,10 +129,8 @@ def _sketches(documents: DataFrame, common: np.ndarray, n: int, percent: int) ->
                 one.append(int(found.sum()))
                 two.append(int(np.bitwise_xor.reduce((found.view(np.uint64) * _MIX) >> np.uint64(1), initial=np.uint64(0))))
                 parity.append(parity_field(found))
-                late = np.zeros(size, bool)
-                if len(shared.value) and size:
-                    late = shared.value[np.minimum(np.searchsorted(shared.value, found), len(shared.value) - 1)] == found
-                    found, late = np.concatenate([found[~late], found[late]]), np.sort(late)
+                late = _is_set(shared.value, found)
+                found, late = np.concatenate([found[~late], found[late]]), np.sort(late)
                 lead.append(found[:size - _overlap_needed(size, percent) + 1] if size else found)
                 # the place of the last leading n-gram in the common order, as a number
                 end = len(lead[-1]) - 1
@@ -131,19 +149,11 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
 
     The ids travel as a bit field of fixed size, so no text is shuffled; an id that shares a bit costs time only.
     """
-    bit = F.pmod(F.xxhash64("node"), F.lit(1 << _ID_BITS))
-    field = (
-        nodes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("at"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 31 AS INT)))").alias("bits")).toArrow()
-    )
-    bits = np.zeros(1 << (_ID_BITS - 5), np.uint32)
-    bits[field.column(0).to_numpy()] = field.column(1).to_numpy().astype(np.uint32)
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    shared = documents.sparkSession.sparkContext.broadcast(_bit_field(nodes.select(F.xxhash64("node"))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            wanted = np.flatnonzero(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1))
+            wanted = np.flatnonzero(_is_set(shared.value, batch.column(2).to_numpy()))
             if len(wanted):
                 batch = batch.take(pa.array(wanted))
                 found = [shingle_set(raw, n) for raw in batch.column(1).to_pylist()]
@@ -151,8 +161,8 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                     [batch.column(0), pa.array(list(map(len, found)), pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "size", "set"],
                 )
 
-    with_bit = documents.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _ID_BITS)))
-    return with_bit.mapInArrow(run, "node bigint, size bigint, set array<bigint>")
+    with_hash = documents.where("id IS NOT NULL").withColumn("hash", F.xxhash64("id"))
+    return with_hash.mapInArrow(run, "node bigint, size bigint, set array<bigint>")
 
 
 def _roots(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -323,6 +333,7 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     work.drop(sketches, groups)
 
     rows = work.keep(_blocks(pairs.select(F.col("leader").alias("node")).distinct().join(homes, "node")))
+    work.drop(homes)
     needed = pairs.join(rows.select("block", F.col("node").alias("leader")), "leader").select("block", "node").distinct()
     alone = F.col("node").alias("component")
     first = _linked(needed.select("*", alone), rows.select("*", alone), leads, source, n, percent, work)
@@ -332,14 +343,18 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     component = F.coalesce("component", "node").alias("component")
     placed = work.keep(met.where("count > 2").join(connected_components(first, work), "node", "left").select("shingle", "node", "size", component))
     work.drop(met)
+    # Each outsider is at home in its largest open meeting, so that a meeting spreads over few blocks.
     largest = (
-        placed.groupBy("shingle", "component").count().groupBy("shingle")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.min(F.struct(F.xxhash64("node"), "node")).alias("leader"))
+        .groupBy("shingle").agg(
+            F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"),
+            F.struct((F.sum("count") - F.max("count")).alias("outside"), F.min("leader")["node"].alias("home")).alias("meeting"),
+        ).where("parts > 1")
     )
     open_entries = work.keep(placed.join(largest, "shingle"))
     work.drop(placed)
     outside = open_entries.where("component <> largest")
-    outside_rows = work.keep(_blocks(outside.select("node", "component").distinct().join(homes, "node")))
+    outside_rows = work.keep(_blocks(outside.groupBy("node", "component").agg(F.max("meeting")["home"].alias("home"))))
     by_block = outside.join(outside_rows.select("node", "block"), "node").groupBy("shingle", "block").agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"),
     )
@@ -349,7 +364,7 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         .where("low <> component OR high <> component").select("block", "node", "component").distinct()
     )
     second = _linked(needed, outside_rows, leads, source, n, percent, work)
-    work.drop(open_entries, outside_rows, leads, homes)
+    work.drop(open_entries, outside_rows, leads)
 
     components = connected_components(first.union(second), work)
     named = members.join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
