@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -74,6 +74,67 @@ SELECT model, batch_name, count(*) AS n_days, avg(hits) AS cp_at_k FROM days GRO
 """
 
 
+def _ranked_cards(scores: DataFrame) -> DataFrame:
+    """One row per model, day and card with its place among the day's cards, the most suspicious first.
+
+    A filter on ``rank`` becomes a group limit before the shuffle, so a day's cards never meet in one task.
+    """
+    cards = scores.where(F.col("probability").isNotNull()).groupBy("model", F.to_date("tx_datetime").alias("day"), "customer_id").agg(
+        F.max("probability").alias("score"), F.max("tx_fraud").alias("fraud"), F.count_distinct("tx_id").alias("n_tx"),
+        F.max(F.struct("probability", (-F.col("tx_id")).alias("id"))).alias("_top"),
+    )
+    place = F.row_number().over(Window.partitionBy("model", "day").orderBy(F.desc("score"), "customer_id"))
+    return cards.select("model", "day", place.alias("rank"), "customer_id", "score", "n_tx", (-F.col("_top")["id"]).alias("top_tx_id"), "fraud")
+
+
+def daily_review_list(spark: SparkSession, data_dir: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
+    """The k most suspicious cards of each day, for the experts to check, with the payment to look at first.
+
+    Writes one folder per model and day and returns the stored lists.
+    """
+    out_dir = out_dir or config.job_dir(spark, data_dir, "review_lists")
+    lists = _ranked_cards(_scores(spark, data_dir)).where(F.col("rank") <= k).drop("fraud")
+    lists.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("model", "day").parquet(out_dir)
+    return spark.read.schema(lists.schema).parquet(out_dir).select(*lists.columns)
+
+
+def review_productivity_gain(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """How many times more defrauded cards k checks a day find by each model's ranking than by picking cards blindly."""
+    scores = _scores(spark, data_dir)
+    found = _ranked_cards(scores).where(F.col("rank") <= k).groupBy("model").agg(F.count_if(F.col("fraud") == 1).alias("found"))
+    cards = scores.where(F.col("probability").isNotNull()).groupBy("model", F.to_date("tx_datetime").alias("day"), "customer_id").agg(
+        F.max("tx_fraud").alias("fraud")
+    )
+    days = cards.groupBy("model", "day").agg(F.count(F.lit(1)).alias("cards"), F.count_if(F.col("fraud") == 1).alias("defrauded"))
+    blind = days.groupBy("model").agg(F.sum(F.least(F.lit(k), "cards") * F.col("defrauded") / F.col("cards")).alias("found_blind"))
+    return found.join(blind, "model").select("model", "found", "found_blind", F.try_divide("found", "found_blind").alias("gain"))
+
+
+_RANKED_CARDS_SQL = """
+WITH cards AS (
+  SELECT model, tx_datetime::DATE AS day, customer_id, max(probability) AS score, max(tx_fraud) AS fraud, count(DISTINCT tx_id) AS n_tx
+  FROM scored_tx WHERE probability IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model, day ORDER BY score DESC, customer_id) AS rank FROM cards)
+"""
+
+# Reference SQL of the daily lists of 100 cards.
+REVIEW_LIST_SQL = _RANKED_CARDS_SQL + """
+SELECT r.model, day, rank::INTEGER AS rank, r.customer_id, score, n_tx, min(tx_id) AS top_tx_id
+FROM ranked r JOIN scored_tx s ON s.model = r.model AND s.customer_id = r.customer_id AND s.tx_datetime::DATE = day AND s.probability = score
+WHERE rank <= 100 GROUP BY ALL
+"""
+
+# Reference SQL of the gain of 100 ranked checks a day over blind ones.
+PRODUCTIVITY_GAIN_SQL = _RANKED_CARDS_SQL + """,
+days AS (
+  SELECT model, count(*) FILTER (WHERE fraud = 1 AND rank <= 100) AS found,
+         least(100, count(*)) * count(*) FILTER (WHERE fraud = 1) / count(*)::DOUBLE AS blind
+  FROM ranked GROUP BY model, day)
+SELECT model, sum(found)::BIGINT AS found, sum(blind) AS found_blind, CASE WHEN sum(blind) > 0 THEN sum(found) / sum(blind) END AS gain
+FROM days GROUP BY model
+"""
+
+
 def bootstrap_resample(spark: SparkSession, data_dir: str, replicates: int = bootstrap.REPLICATES,
                        seed: int = bootstrap.SEED) -> DataFrame:
     rows = _scores(spark, data_dir).where(F.col("prediction").isNotNull()).select("model", "tx_id")
