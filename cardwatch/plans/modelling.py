@@ -179,8 +179,8 @@ def retrain_by_period(spark: SparkSession, data_dir: str, start: str = "2018-06-
                       parallelism: int = 4) -> DataFrame:
     """Refit the logistic model on each window of ``days`` days alone and report its validation metrics.
 
-    The model input is built once and checkpointed with its window; the per-window
-    fits are independent distributed jobs, a few in flight at a time.  A window
+    The model input is built once and stored with one folder per window, so each fit
+    reads its own rows only; the fits are independent jobs, a few in flight at a time.  A window
     without both classes among its training rows is skipped.  Every window's
     validation predictions are written, and the report is computed from them in one
     grouped job, so each metric can be recomputed from the written predictions.
@@ -188,9 +188,11 @@ def retrain_by_period(spark: SparkSession, data_dir: str, start: str = "2018-06-
     base = config.job_dir(spark, data_dir, "retrain_by_period")
     first = F.to_date(F.lit(start))
     offset = F.datediff(F.to_date("tx_datetime"), first)
-    rows = model_input(spark, data_dir).where(offset >= 0).withColumn(
+    dated = model_input(spark, data_dir).where(offset >= 0).withColumn(
         "window_start", F.date_add(first, (F.floor(offset / F.lit(days)) * F.lit(days)).cast("int"))
-    ).checkpoint(eager=True)
+    )
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("window_start").parquet(f"{base}/rows")
+    rows = spark.read.schema(dated.schema).parquet(f"{base}/rows")
     counts = rows.where(F.col("split") == "train").groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_train"),
         F.count_if(F.col("tx_fraud") == 1).alias("p"),
@@ -229,7 +231,7 @@ def retrain_by_period(spark: SparkSession, data_dir: str, start: str = "2018-06-
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
         for m in ("n_train", "n_valid", "valid_f1", "valid_pr_auc", "valid_roc_auc")
     ])).alias("m")).select("window_start", "m.*")
-    record = runs.long_metrics_to_record(long.drop("window_start"), "logistic by period", "logistic",
+    record = runs.long_metrics_to_record(long, F.concat(F.lit("logistic "), F.col("window_start").cast("string")), "logistic",
                                          {"days": days, "start": start})
     runs.append_run(record, f"{base}/runs")
     return report

@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from cardwatch.ml import classifiers, regression
+from cardwatch import config
+from cardwatch.ml import classifiers, regression, runs
 from cardwatch.ml.features import as_array, calendar_encoder, feature_stages
 from cardwatch.plans import flights, modelling
 
@@ -87,3 +88,10 @@ def test_grid_search_has_fifty_settings_and_one_winner(spark, sf_small):
     best = min(out, key=lambda r: r.holdout_rmse)
     assert best.chosen
     assert len(regression.grid()) == 50
+
+
+def test_each_window_has_its_own_run_record(spark, sf_small):
+    report = modelling.retrain_by_period(spark, sf_small, days=21).collect()
+    recorded = runs.read_runs(spark, config.job_dir(spark, sf_small, "retrain_by_period") + "/runs")
+    found = {(r.run_name, r.value) for r in recorded.where("metric = 'n_valid'").collect()}
+    assert len(report) > 1 and found == {(f"logistic {r.window_start}", float(r.n_valid)) for r in report}
