@@ -23,9 +23,10 @@ SYMBOLS = 20_000
 HELD_WORDS = 200_000
 #: Symbols that the other words share, by their last letters.
 CLASSES = 64
-#: Texts of the bounded sample that gives the first estimate, and the shares of the corpus in each later pass.
+#: Whole texts from which the passes over all texts start.
 FIRST_TEXTS = 400
-PASSES = (0.2, 1.0)
+#: Training ends when a pass over all texts raises the log10 likelihood by less than this a token.
+LEAST_GAIN = 1e-5
 SEGMENT = 64
 
 
@@ -75,27 +76,32 @@ class HiddenMarkovModel:
         np.fill_diagonal(move, 0.9 if states > 1 else 1.0)
         return cls(np.full(states, 1 / states), move, emit / emit.sum(0))
 
-    def expected(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts (start, move, emit) of segments, one in each row; symbol -1 fills up short ones."""
-        steps = symbols.shape[1]
-        emit = np.where((symbols >= 0).T[:, :, None], self.emit[symbols.T], 1.0)
-        ahead, scale = np.empty_like(emit), np.empty(emit.shape[:2])
-        state = np.broadcast_to(self.start, emit.shape[1:])
-        for t in range(steps):
-            state = (state @ self.move if t else state) * emit[t]
-            scale[t] = state.sum(1)
-            state = ahead[t] = state / scale[t][:, None]
-        back = np.empty_like(emit)
-        back[-1] = 1
-        for t in range(steps - 1, 0, -1):
-            back[t - 1] = (emit[t] * back[t] / scale[t][:, None]) @ self.move.T
-        share = ahead * back
-        real = (symbols >= 0).T
-        after = (emit * back / scale[:, :, None])[1:][real[1:]]
-        move = self.move * (ahead[:-1][real[1:]].T @ after)
-        seen, share_seen = symbols.T[real], share[real]
-        emitted = np.stack([np.bincount(seen, share_seen[:, k], len(self.emit)) for k in range(len(self.start))], 1)
-        return share[0][real[0]].sum(0), move, emitted
+    def expected(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Baum-Welch counts (start, move, emit) and log10 likelihood of segments, one in each row; symbol -1 fills up short ones."""
+        symbols = np.ascontiguousarray(symbols.T)
+        real = symbols >= 0
+        # By state, step, segment; the last entry of the table is for symbol -1.
+        emit = np.append(self.emit.T, np.ones((len(self.start), 1)), 1).astype(np.float32)[:, symbols]
+        move = self.move.astype(np.float32)
+        ahead, scale = np.empty_like(emit), np.empty(symbols.shape, np.float32)
+        state = np.repeat(self.start.astype(np.float32)[:, None], symbols.shape[1], 1)
+        for t in range(len(symbols)):
+            state = (move.T @ state if t else state) * emit[:, t]
+            scale[t] = state.sum(0)
+            state /= scale[t]
+            ahead[:, t] = state
+        back = np.ones_like(emit)
+        after = emit  # becomes the probability of all that follows a move, by its target
+        for t in range(len(symbols) - 1, -1, -1):
+            after[:, t] *= back[:, t] / scale[t]
+            if t:
+                back[:, t - 1] = move @ after[:, t]
+        after *= real
+        moved = self.move * (ahead[:, :-1].reshape(len(move), -1) @ after[:, 1:].reshape(len(move), -1).T)
+        share = np.multiply(ahead, back, out=ahead)
+        seen = np.where(real, symbols, len(self.emit)).ravel()
+        emitted = np.stack([np.bincount(seen, of_state.ravel(), len(self.emit) + 1)[:-1] for of_state in share], 1)
+        return (share[:, 0] * real[0]).sum(1), moved, emitted, float(np.log10(scale, dtype=np.float64).sum(where=real))
 
     @classmethod
     def of(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray, frequency: np.ndarray) -> HiddenMarkovModel:
@@ -132,6 +138,12 @@ def _segments(texts: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate(rows)
 
 
+def _add_up(model: HiddenMarkovModel, rows: np.ndarray) -> list:
+    """What ``expected`` gives for any number of segments, a bounded number at a time."""
+    parts = [model.expected(rows[low:low + 1_024]) for low in range(0, len(rows), 1_024)]
+    return [sum(values) for values in zip(*parts)]
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -150,43 +162,61 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _train(texts: DataFrame, vocabulary, frequency: np.ndarray, states: int) -> HiddenMarkovModel:
-    """A few rounds on a small sample, then Baum-Welch passes whose counts Spark adds up over all partitions."""
-    draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000))
-    held: Vocabulary = vocabulary.value
-    first = texts.orderBy(draw, "id").limit(FIRST_TEXTS).select(F.substring("text", 1, 4_000)).toArrow().column(0).to_pylist()
+def _train(work: Workspace, texts: DataFrame, vocabulary, frequency: np.ndarray, states: int) -> HiddenMarkovModel:
+    """Baum-Welch passes over all texts, whose counts Spark adds up, until the likelihood stops rising."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = vocabulary.value
+        for batch in batches:
+            split = map(words, batch.column(1).to_pylist())
+            encoded = [held.symbols(t, held.ranks(t)).astype(np.uint16).tobytes() for t in split]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary())], ["id", "symbols"])
+
+    def segments(column) -> np.ndarray:
+        return _segments(np.frombuffer(raw, np.uint16) for raw in column.to_pylist())
+
+    size = vocabulary.value.size
+    encoded = work.keep(texts.select("id", "text").mapInArrow(encode, "id bigint, symbols binary"))
     model = HiddenMarkovModel.fresh(states, frequency)
-    if first:
-        sample = _segments(held.symbols(t, held.ranks(t)) for t in map(words, first))
-        for _ in range(25):
-            model = HiddenMarkovModel.of(*model.expected(sample), frequency)
-    for share in PASSES if first else ():
-        shared = texts.sparkSession.sparkContext.broadcast(model)
+    first = encoded.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(FIRST_TEXTS).select("symbols").toArrow().column(0)
+    if not len(first):
+        return model
+    sample = segments(first)
+    for _ in range(25):
+        model = HiddenMarkovModel.of(*_add_up(model, sample)[:3], frequency)
+    columns = [f"s{k}" for k in range(states)]
+    before = -np.inf
+    while True:
+        shared = work.spark.sparkContext.broadcast(model)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            held, model = vocabulary.value, shared.value
-            counts = [np.zeros(model.start.shape), np.zeros(model.move.shape), np.zeros(model.emit.shape)]
+            total = None
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    some = [words(raw) for raw in batch.column(0).slice(at, 256).to_pylist()]
-                    rows = _segments(held.symbols(t, held.ranks(t)) for t in some)
-                    for low in range(0, len(rows), 4_096):
-                        for total, part in zip(counts, model.expected(rows[low:low + 4_096])):
-                            total += part
-            # rows: the symbols' counts, then one of moves for each state, then the starts
-            table = np.concatenate([counts[2], counts[1], counts[0][None]])
-            used = np.flatnonzero(table.sum(1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in table[used].T)], ["at", *columns])
-
-        columns = [f"s{k}" for k in range(states)]
-        summed = (
-            texts.where(draw < int(share * 1_000_000)).select("text")
-            .mapInArrow(run, "at bigint, " + ", ".join(f"{c} double" for c in columns)).groupBy("at").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+                if batch.num_rows:
+                    part = _add_up(shared.value, segments(batch.column(0)))
+                    total = [a + b for a, b in zip(total, part)] if total else part
+            if total:
+                start, move, emit, likelihood = total
+                # rows: the symbols' counts, then one of moves for each state, the starts, the likelihood and the tokens
+                table = np.concatenate([emit, move, start[None], np.full((1, states), likelihood), np.full((1, states), emit.sum())])
+                used = np.flatnonzero(table.any(1))
+                yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in table[used].T)], ["at", *columns])
+
+        summed = work.keep(
+            encoded.select("symbols").mapInArrow(run, "at bigint, " + ", ".join(f"{c} double" for c in columns))
+            .groupBy("at").agg(*(F.sum(c).alias(c) for c in columns))
         )
-        table = np.zeros((held.size + states + 1, states))
-        table[summed.column(0).to_numpy()] = np.stack([summed.column(c).to_numpy() for c in columns], 1)
-        model = HiddenMarkovModel.of(table[-1], table[held.size:-1], table[:held.size], frequency)
-    return model
+        found = summed.toArrow()
+        work.drop(summed)
+        shared.destroy()
+        table = np.zeros((size + states + 3, states))
+        table[found.column(0).to_numpy()] = np.stack([found.column(c).to_numpy() for c in columns], 1)
+        model = HiddenMarkovModel.of(table[-3], table[size:-3], table[:size], frequency)
+        likelihood = table[-2, 0] / table[-1, 0]
+        if likelihood - before < LEAST_GAIN:
+            work.drop(encoded)
+            return model
+        before = likelihood
 
 
 def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text", states: int = STATES) -> DataFrame:
@@ -221,7 +251,7 @@ def score_texts(documents: DataFrame, training: Column, *, doc_id: str = "doc_id
             weight[_class(word)] -= vocabulary.counts[rank] + 0.5
     frequency = np.concatenate([vocabulary.counts[:vocabulary.own] + 0.5, weight, [ends + 0.5]])
     shared = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(_train(train, shared, frequency / frequency.sum(), states))
+    model = spark.sparkContext.broadcast(_train(work, train, shared, frequency / frequency.sum(), states))
     log_all, log_class = float(np.log10(n + 0.5 * (distinct + 1))), np.log10(weight)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

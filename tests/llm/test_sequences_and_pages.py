@@ -74,6 +74,16 @@ def test_base_scores_and_a_better_model(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 10 * len(unseen)
 
 
+def test_words_late_in_texts_shape_the_states(spark):
+    rng = random.Random(9)
+    kinds = [[f"{k}{n}" for n in range(40)] for k in "ab"]
+    late = [" ".join(rng.choices(kinds[i % 2], k=100)) for i in range(240)]
+    rows = [(i, "x" * 4_000 + " " + text if i < 200 else text) for i, text in enumerate(late)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200).where("doc_id >= 200").collect()
+    base = -100 * math.log10(80)  # each word alike
+    assert all(r.score > base + 20 for r in scored)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = random.Random(8)
     codes = [(i, rng.getrandbits(64) - (1 << 63)) for i in range(300)]
