@@ -36,10 +36,19 @@ BASE_RULES = (
     Rule("access", rb"(AKIA[A-Z0-9]+)", 18, rb"AKIA[A-Z0-9]"),
     Rule("hex", rb"([0-9a-f]{16,})", 16, rb"[0-9a-f]{16}"),
 )
+# From the BEGIN line through the END line.  If that is missing: through header lines and long runs of base64, with up
+# to two short runs after them.  Between runs stand white space, marks of quoted lines or breaks written as \n.
+_BETWEEN = rb"(?:[\s\"'>#*|,]|\\+[nrt])"
+_PRIVATE_KEY = (
+    rb"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    rb"(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rb"|(?:(?:[\r\n]|\\+[nr])++[\x20\t>#*|]*+[A-Za-z][A-Za-z-]*+:\x20(?:[^\r\n\\]|\\(?![nr]))*+)*+"
+    rb"(?:(?:" + _BETWEEN + rb"*+[A-Za-z0-9+/=]{16,}+)++(?:" + _BETWEEN + rb"++[A-Za-z0-9+/=]++){0,2})?))"
+)
 #: Formats that issuers publish: private keys, code-host and chat tokens, signed web tokens, passwords in addresses.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", rb"(-----BEGIN [A-Z ]*PRIVATE KEY-----)", 1, rb"PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, 1, rb"PRIVATE KEY-----"),
     Rule("code_host", rb"(gh[pousr]_[A-Za-z0-9]{36,})", 40, rb"gh[pousr]_[A-Za-z0-9]"),
     Rule("chat", rb"(xox[abprs]-[A-Za-z0-9-]{10,})", 15, rb"xox[abprs]-[A-Za-z0-9-]"),
     Rule("web_token", rb"(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})", 30, rb"\.eyJ[A-Za-z0-9_-]"),

@@ -70,6 +70,17 @@ def test_secrets_are_replaced_by_their_kind(spark):
     assert [r.text for r in kept] == ["é [assign] end", "clean", None, ""]
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    # The keys are made up for the test: random base64 between the usual lines.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh01234567+/", k=k)) for k in (64, 64, 64, 7)]
+    begin, end, head = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    keys = ["\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\r\n".join([begin, *lines]), f"{begin}\n{head}\n" + "\n".join(lines), begin]
+    rows = [(i, f"before {key}\n. after") for i, key in enumerate([*keys, keys[2] + "\n.\n" + keys[0]])]
+    kept = secret_scan.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == ["before [private_key]\n. after"] * 5 + ["before [private_key]\n.\n[private_key]\n. after"]
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(5)
     vocabulary = [f"t{k}".encode() for k in range(30)]
