@@ -52,7 +52,7 @@ RULES = (
     Rule("code_host", rb"(gh[pousr]_[A-Za-z0-9]{36,})", 40, rb"gh[pousr]_[A-Za-z0-9]"),
     Rule("chat", rb"(xox[abprs]-[A-Za-z0-9-]{10,})", 15, rb"xox[abprs]-[A-Za-z0-9-]"),
     Rule("web_token", rb"(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})", 30, rb"\.eyJ[A-Za-z0-9_-]"),
-    Rule("address", rb"(://[^\s/:@]{1,256}:[^\s/:@]{1,256}@)", 6, rb"://"),
+    Rule("address", rb"(://[^\s/:@]*:[^\s/:@]+@)", 6, rb"://"),
 )
 
 _ALL_BYTES = frozenset(range(256))

@@ -81,6 +81,13 @@ def test_nothing_of_a_private_key_is_left(spark):
     assert [r.text for r in kept] == ["before [private_key]\n. after"] * 5 + ["before [private_key]\n.\n[private_key]\n. after"]
 
 
+def test_passwords_in_addresses_without_a_user_or_of_any_length(spark):
+    # The passwords are made up for the test.
+    rows = [(1, "redis://:madeup@host"), (2, f"https://{'u' * 300}:{'p.' * 900}@host/x"), (3, "http://host:80/a@b")]
+    kept = secret_scan.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == ["redis[address]host", "https[address]host/x", "http://host:80/a@b"]
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(5)
     vocabulary = [f"t{k}".encode() for k in range(30)]
