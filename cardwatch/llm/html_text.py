@@ -27,6 +27,13 @@ IMPLIED_ENDS = {
     "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+#: The parts of a table and where each belongs: directly in the nearest open one of these.
+TABLE_PLACES = {
+    "td": {"tr", "tbody", "thead", "tfoot", "table"}, "th": {"tr", "tbody", "thead", "tfoot", "table"}, "tr": {"tbody", "thead", "tfoot", "table"},
+    "col": {"colgroup", "table"}, **dict.fromkeys(("tbody", "thead", "tfoot", "colgroup", "caption"), {"table"}),
+}
+#: Elements that hold only parts of a table; text and other elements in them are shown in front of the table.
+_ONLY_PARTS = frozenset("table tbody thead tfoot tr colgroup".split())
 #: Tables nested deeper than this are laid out as plain blocks.
 DEEPEST_TABLE = 30
 _HEAD = frozenset("base link meta script style template title noscript head".split())
@@ -65,6 +72,12 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, {"td", "th", "li", "div", "table", "blockquote", "section", "article"})
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
+        if tag in TABLE_PLACES:
+            place = next((depth for depth in range(len(self.open) - 1, 0, -1) if self.open[depth].tag in TABLE_PLACES[tag]), None)
+            if place:
+                del self.open[place + 1:]
+        elif tag == "form" and self.open[-1].tag in _ONLY_PARTS:
+            return  # such a form holds nothing: what follows belongs to the table
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self._start("tr", [])
         self._start(tag, attrs)
@@ -73,9 +86,21 @@ class TreeBuilder(HTMLParser):
 
     def _start(self, tag: str, attrs) -> None:
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
+        self._put(element, tag in TABLE_PLACES)
         self.open.append(element)
 
+    def _put(self, node: Element | str, fits: bool) -> None:
+        """Adds ``node`` to the open element, or in front of the open table if it doesn't fit between the table's parts."""
+        if not fits and self.open[-1].tag in _ONLY_PARTS:
+            table = next((depth for depth in range(len(self.open) - 1, 0, -1) if self.open[depth].tag == "table"), None)
+            if table:
+                # An open table is the last child of the element around it.
+                while self.open[table - 1].tag in _ONLY_PARTS:
+                    table -= 1
+                self.open[table - 1].children.insert(-1, node)
+                return
+        self.open[-1].children.append(node)
+
     def _end(self, tags: set[str], limits: set[str]) -> None:
         """Ends the outermost open element of ``tags`` inside the nearest one of ``limits``, with all in it."""
         at = None
@@ -101,7 +126,7 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self._end({"head"}, set())
-        self.open[-1].children.append(data)
+        self._put(data, not data.strip(" \t\n\r\f"))
 
 
 class Layout:

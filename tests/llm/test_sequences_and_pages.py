@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -109,6 +110,17 @@ def test_layout_of_lists_tables_and_hidden_parts(spark):
     assert [r.text for r in render_pages(rows).collect()][:3] == [None, "", "a & b <"]
 
 
+def test_no_visible_word_of_a_table_is_lost():
+    assert html_to_text("<table><tr><form><td>text</td></form></tr></table>") == "text"
+    assert html_to_text("<div>a<table>b<colgroup><col><tr>c<td>1</td><i>d</i><td>2<tbody><div>e<tr><td>3</table>f</div>").split() == ["abcd", "e", "1", "2", "3", "f"]
+    assert html_to_text("<table><tr><td>1<td><table><tr>in<td>2</table></table>") == "1  in\n   2"
+    rng = random.Random(12)
+    tags = "table tbody thead tfoot tr td th caption colgroup form div b p li".split()
+    for _ in range(2_000):
+        parts = [f" w{k} " if rng.random() < 0.4 else f"<{rng.choice(['', '', '/'])}{rng.choice(tags)}>" for k in range(25)]
+        assert sorted(re.findall(r"w\d+", html_to_text("<table>" + "".join(parts)))) == sorted(re.findall(r"w\d+", "".join(parts)))
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_keep_equal_payloads_once(spark, scratch, compression):
     rows = [(i, "http://a/\r\nWARC-Type: x", "é" * 60 + str(i % 3)) for i in range(9)] + [(20, None, None), (21, "u", "short"), (22, "u", "short")]
