@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 from cardwatch.llm.text import per_value
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist audio video canvas object iframe svg math select".split())
+HIDDEN = frozenset("head script style template noscript title datalist audio video canvas object iframe".split())
+#: Hidden parts of drawings and formulas; elsewhere these names mean nothing.
+HIDDEN_IN_DRAWINGS = frozenset("defs symbol desc metadata clippath mask pattern marker annotation annotation-xml".split())
+#: Inside these, a drawing or formula holds ordinary page content.
+_PAGE_CONTENT = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+#: Page elements that end a drawing or formula left open.
+_NEVER_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong "
+    "strike sub sup table tt u ul var".split()
+)
+#: Parts of drawings and formulas that stand apart from their neighbours.
+_APART = frozenset(("text", "mtd"))
 #: Lines of margin above and below each block.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure table fieldset hr".split(), 1) | dict.fromkeys(
     "html body address article aside details dd div dt figcaption footer form header li main nav section summary tr caption legend center".split(), 0
@@ -25,7 +36,8 @@ IMPLIED_ENDS = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    **dict.fromkeys(("select", "input", "textarea"), ({"select"}, {"table", "td", "th"})), "body": ({"head"}, {"html"}),
 }
 #: The parts of a table and where each belongs: directly in the nearest open one of these.
 TABLE_PLACES = {
@@ -64,6 +76,10 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        while tag in _NEVER_DRAWN and (drawing := self._drawing()):
+            del self.open[drawing:]
+        if tag in HIDDEN_IN_DRAWINGS and self._drawing():
+            attrs = [*attrs, ("hidden", None)]
         if tag == "table" and sum(element.tag == "table" for element in self.open) >= DEEPEST_TABLE:
             tag = "div"
         if tag not in _HEAD:
@@ -84,6 +100,15 @@ class TreeBuilder(HTMLParser):
         if tag in VOID:
             self.open.pop()
 
+    def _drawing(self) -> int:
+        """The depth of the open drawing or formula whose own content comes next, or 0."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in ("svg", "math"):
+                return depth
+            if self.open[depth].tag in _PAGE_CONTENT or self.open[depth].tag in _NEVER_DRAWN:
+                return 0
+        return 0
+
     def _start(self, tag: str, attrs) -> None:
         element = Element(tag, dict(attrs))
         self._put(element, tag in TABLE_PLACES)
@@ -113,7 +138,11 @@ class TreeBuilder(HTMLParser):
             del self.open[at:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash ends only void elements
+        """A slash ends void elements, drawings, formulas and the elements inside them; others stay open."""
+        ends = tag in ("svg", "math") or (tag not in _NEVER_DRAWN and self._drawing() > 0)
+        self.handle_starttag(tag, attrs)
+        if ends and tag not in VOID and self.open[-1].tag == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -128,6 +157,10 @@ class TreeBuilder(HTMLParser):
             self._end({"head"}, set())
         self._put(data, not data.strip(" \t\n\r\f"))
 
+    def unknown_decl(self, data: str) -> None:
+        if data.startswith("CDATA[") and self._drawing():
+            self.handle_data(data.removeprefix("CDATA["))
+
 
 class Layout:
     """Lines of text; white space collapses and margins of neighbours overlap, as on a page."""
@@ -171,6 +204,24 @@ class Layout:
         self.margin = max(self.margin, margin)
 
 
+def _options(select: Element) -> list[Element]:
+    """What a closed menu shows, the option chosen last or else the first one, or all options of an open list."""
+    options, todo = [], [(child, False) for child in reversed(select.children)]
+    while todo:
+        node, disabled = todo.pop()
+        if isinstance(node, Element) and not node.hidden:
+            disabled = disabled or "disabled" in node.attributes
+            if node.tag == "option":
+                options.append((node, disabled))
+            else:
+                todo += [(child, disabled) for child in reversed(node.children)]
+    size = select.attributes.get("size") or ""
+    if "multiple" in select.attributes or (size.isascii() and size.isdigit() and size.strip("0") not in ("", "1")):
+        return [option for option, _ in options]
+    chosen = [option for option, _ in options if "selected" in option.attributes]
+    return chosen[-1:] or [option for option, disabled in options if not disabled][:1]
+
+
 def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
@@ -241,6 +292,9 @@ def _render(nodes: list[Element | str], out: Layout, verbatim: bool = False) ->
             out.end_line(True)
         elif node.tag == "img":
             out.text(node.attributes.get("alt") or "")
+        elif node.tag == "select":
+            shown = [[" ", *([label] if (label := option.attributes.get("label")) else option.children), " "] for option in _options(node)]
+            todo += [(child, False, None) for option in reversed(shown) for child in reversed(option)]
         elif node.tag == "table":
             out.block(1)
             _table(node, out)
@@ -264,6 +318,8 @@ def _render(nodes: list[Element | str], out: Layout, verbatim: bool = False) ->
                 out.indent += "    "
             elif node.tag == "hr":
                 out.line = "---"
+            elif node.tag in _APART:
+                out.text(" ")
 
             def end(node=node, margin=margin, indent=indent) -> None:
                 if margin is not None:
@@ -271,6 +327,8 @@ def _render(nodes: list[Element | str], out: Layout, verbatim: bool = False) ->
                 out.indent = indent
                 if node.tag == "li":
                     out.marker = ""
+                if node.tag in _APART:
+                    out.text(" ")
                 if node.tag in ("ul", "ol"):
                     counters.pop()
 

@@ -121,6 +121,14 @@ def test_no_visible_word_of_a_table_is_lost():
         assert sorted(re.findall(r"w\d+", html_to_text("<table>" + "".join(parts)))) == sorted(re.findall(r"w\d+", "".join(parts)))
 
 
+def test_formulas_drawings_and_chosen_options_are_shown():
+    assert html_to_text("<p>a <svg/>b <svg><path/><defs><text>no</text></defs><text>c</text><text><![CDATA[d]]></text></svg> e") == "a b c d e"
+    assert html_to_text("<p>if <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn><annotation>no</annotation></math> then") == "if x=1 then"
+    assert html_to_text("<svg><defs><path><p>after") == "after"
+    assert html_to_text("by <select><option>no<option selected>air<option>no</select> or <select><option disabled>no<option>sea</select>.") == "by air or sea ."
+    assert html_to_text("<select multiple><optgroup><option>a<option>b<optgroup><option>c</select>") == "a b c"
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_keep_equal_payloads_once(spark, scratch, compression):
     rows = [(i, "http://a/\r\nWARC-Type: x", "é" * 60 + str(i % 3)) for i in range(9)] + [(20, None, None), (21, "u", "short"), (22, "u", "short")]
