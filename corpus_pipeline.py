@@ -25,10 +25,15 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = ngram_join.similar_groups(documents)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """Keeps one document of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a stored number of their own, so repeated rows and copies without an id go as well.
+    """
+    numbered = Workspace(spark, "numbered-documents").keep(documents.withColumn("_row", F.monotonically_increasing_id()))
+    groups = ngram_join.similar_groups(numbered, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*documents.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.ngram_join import least_differences, parity_field, similar_groups
 from cardwatch.llm.storage import Workspace
+from corpus_pipeline import drop_near_duplicates
 
 
 def _brute(rows, percent=80):
@@ -57,6 +58,14 @@ def test_no_rows_null_ids_and_repeats(spark):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def test_one_document_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{k}{n}" for n in range(40)) for k in "abc")
+    rows = [(7, one), (7, one), (3, one + " more"), (None, one), (None, two), (None, two), (5, three), (5, "short"), (None, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in drop_near_duplicates(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one + " more"), (None, two), (5, three), (5, "short"), (None, None), (None, "")], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "test")).collect()
