@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontamination, hamming_search, hidden_markov, html_text, language, ngram_join, packing, secret_scan, toxicity, warc
+from cardwatch.llm import decontamination, hamming_search, hidden_markov, html_text, language, ngram_join, packing, repeated_text, secret_scan, toxicity, warc
 from cardwatch.llm.storage import Workspace
 from cardwatch.llm.text import BATCH_ROWS
 
@@ -121,3 +121,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Workspace(spark, "web-archive").folder
     warc.archive_pages(_table(spark, data_dir, "pages"), folder)
     return warc.read_pages(spark, folder)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: how many of its bytes lie in runs of 100 that occur earlier, and a digest of what is left."""
+    cut = repeated_text.cut_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
