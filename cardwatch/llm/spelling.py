@@ -2,7 +2,7 @@
 
 Near words are found by pivotal grams.  Of a word's bigrams, in a fixed order from rare to frequent, the first three are
 its prefix and two of them that share no letter are its pivots.  One edit can't destroy both pivots, so of two near words
-one has a pivot in the other's prefix, at a place that one edit can reach.
+one has a pivot in the other's prefix, at a place that one edit can reach and with all letters on one side unchanged.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def choose_grams(word: str, order: dict[str, tuple[int, int]]) -> dict:
         if best[before] and (pair is None or best[before][0] + cost < pair[0]):
             pair = best[before][0] + cost, best[before][1], (gram, place)
         best.append(min(filter(None, (best[-1], (cost, (gram, place)))), key=lambda b: b[0]))
-    shown = lambda grams: [{"gram": gram, "place": place} for gram, place in grams]
+    shown = lambda grams: [{"gram": gram, "place": place} for gram, place in grams]
     return {"last": last, "prefix": shown(prefix), "pivots": shown(pair[1:])}
 
 
@@ -91,13 +91,16 @@ def near_words(words: DataFrame) -> DataFrame:
     order = {gram: (rank, count) for rank, (count, gram) in enumerate(sorted((r["count"], r["gram"]) for r in counts.collect()))}
     choice = per_value(lambda: lambda word: choose_grams(word, order), _CHOICE, _CHOICE_SQL)
     chosen = words.select("word", F.length("word").alias("size"), choice(F.col("word")).alias("c"))
+    sides = lambda word: F.explode(F.array(  # a word up to the gram, or from it on: one of them outlives the edit
+        F.struct(F.lit("left").alias("side"), F.substring(F.col(word), F.lit(1), F.col("place") + 2).alias("part")),
+        F.struct(F.lit("right").alias("side"), F.substring(F.col(word), F.col("place") + 1, F.col("size")).alias("part")),
+    ))
     prefix = chosen.select(F.col("word").alias("near"), "size", F.col("c.last").alias("near_last"), F.explode("c.prefix").alias("g"))
-    prefix = prefix.select("near", "size", "near_last", "g.*")
-    # how much longer the near word is, and how far its gram has moved
-    moves = F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(moved).alias("moved")) for longer, moved in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    pivots = chosen.select("word", "size", F.col("c.last").alias("last"), F.explode("c.pivots").alias("g")).withColumn("m", F.explode(moves))
-    pivots = pivots.select("word", "last", "g.gram", (F.col("g.place") + F.col("m.moved")).alias("place"), (F.col("size") + F.col("m.longer")).alias("size"))
-    found = pivots.join(prefix, ["gram", "place", "size"]).where("last <= near_last and word <> near")
+    prefix = prefix.select("near", "size", "near_last", "g.place").select("near", "size", "near_last", sides("near").alias("s"))
+    pivots = chosen.select("word", "size", F.col("c.last").alias("last"), F.explode("c.pivots").alias("g"))
+    pivots = pivots.select("word", "size", "last", "g.place").select("word", "size", "last", sides("word").alias("s"))
+    pivots = pivots.select("word", "last", "s.side", "s.part", F.explode(F.array(*(F.col("size") + i for i in (-1, 0, 1)))).alias("size"))
+    found = pivots.join(prefix.select("near", "size", "near_last", "s.*"), ["side", "part", "size"]).where("last <= near_last and word <> near")
     found = found.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
     return found.union(found.select("near", "word")).distinct()
 

@@ -23,8 +23,8 @@ LEAST_VARIANCE = 1e-12
 
 def usable_vectors(table: DataFrame, vector: str) -> Column:
     """True where the vector is neither null nor empty and holds finite numbers only."""
-    entry = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
-    return F.coalesce((F.size(vector) > 0) & F.forall(vector, entry), F.lit(False))
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
 def _blocks(rows: DataFrame, height: int, width: int) -> BlockMatrix:
