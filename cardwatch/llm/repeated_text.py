@@ -7,7 +7,8 @@ Equal runs have equal anchors, so none is missed.  The arrays are tables ordered
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,21 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(24)
 
 
-def _hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each place."""
-    found, have = data.astype(np.uint64) + np.uint64(1), 1
-    while have < size:
-        step = min(have, size - have)
-        left, right = found[:-step], found[step:]
-        found = (left * _FACTOR) ^ (right + (left >> np.uint64(29)))
-        have += step
-    found = found * _FACTOR
-    return found ^ (found >> np.uint64(32))
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * _FACTOR) ^ (right + (left >> np.uint64(29)))
+
+
+def _hashes(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each of the rising ``sizes``, a hash of so many bytes from each place."""
+    found, have, out = data.astype(np.uint64) + np.uint64(1), 1, []
+    for size in sizes:
+        while have < size:
+            step = min(have, size - have)
+            found = _joined(found[:-step], found[step:])
+            have += step
+        mixed = found * _FACTOR
+        out.append(mixed ^ (mixed >> np.uint64(32)))
+    return out
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +60,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(text number, first byte, bytes, hash at the anchor) of stretches whose runs of ``length`` bytes share an anchor.
+    """(text number, first byte, bytes, hash at the anchor, hash of all) of stretches whose runs of ``length`` bytes share an anchor.
 
     ``data`` holds texts of ``sizes`` bytes one after another, less than 16 MiB in all.  Every run of ``length``
     bytes of a text lies in exactly one stretch.  Where an anchor's bytes recur within a stretch, the stretch is cut in
@@ -62,8 +68,8 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -
     """
     width = length - gram + 1
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
-    hashes = _hashes(data, gram)
+        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+    hashes, runs = _hashes(data, gram, length)
     places = np.arange(len(hashes), dtype=np.uint64)
     best = _least((hashes >> _PLACE_BITS << _PLACE_BITS) | places, width)  # the first of equal ones
     place = (best & np.uint64((1 << 24) - 1)).astype(np.int64)
@@ -71,23 +77,24 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int, gram: int) -
     text = np.repeat(np.arange(len(sizes)), sizes)
     whole = text[:len(anchor)] == text[length - 1:]
     moved = np.r_[True, place[1:] != place[:-1]]
-    changed = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:len(anchor)] != text[:len(anchor) - 1]) | ~whole[:-1]]
+    changed = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:len(anchor)] != text[:len(anchor) - 1]) | (whole[1:] != whole[:-1])]
     cut = changed.copy()
     again = np.flatnonzero(moved & ~changed)
     if len(again):
         starts = np.flatnonzero(changed)
-        run = np.searchsorted(starts, again, "right") - 1
-        runs, first = np.unique(run, return_index=True)
+        found = np.searchsorted(starts, again, "right") - 1
+        several, first = np.unique(found, return_index=True)
         cut[again[first]] = True
         ends = np.r_[starts[1:], len(anchor)]
-        for r in runs[(ends - starts)[runs] > width]:
+        for r in several[(ends - starts)[several] > width]:
             cut[starts[r] + width:ends[r]:width] = True
     first = np.flatnonzero(cut)
     size = np.diff(np.r_[first, len(anchor)]) + length - 1
     kept = whole[first]
     first, size = first[kept], size[kept]
     begins = np.cumsum(sizes) - sizes
-    return text[first], first - begins[text[first]], size, anchor[first]
+    content = _joined(runs[first], runs[first + size - length])  # two runs cover a stretch
+    return text[first], first - begins[text[first]], size, anchor[first], content
 
 
 def repeated_runs(data: np.ndarray, sizes: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +106,7 @@ def repeated_runs(data: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengt
     stretch = np.repeat(np.arange(len(sizes)), runs_in)
     within = np.arange(len(stretch)) - np.repeat(np.cumsum(runs_in) - runs_in, runs_in)
     at, place = (np.cumsum(sizes) - sizes)[stretch] + within, places[stretch] + within
-    hashes = _hashes(data, length)[at]
+    hashes = _hashes(data, length)[0][at]
     order = np.lexsort((place, hashes))
     hashes, place = hashes[order], place[order]
     new = np.r_[True, hashes[1:] != hashes[:-1]]
@@ -129,24 +136,26 @@ class SuffixArrays:
             self.levels.append((2 * size, self._array(one.union(other))))
             self.work.drop(one, other)
         batch = self._array(suffixes)
-        found = batch.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-        for _, array in self.levels:
-            found = found.union(array.select("gram").join(batch.select("gram").distinct(), "gram", "left_semi"))
+        counts = batch.groupBy("gram").agg(F.count("*").alias("n"))
+        found = counts.where("n > 1").select("gram")
+        if self.levels:
+            found = found.union(self._all().select("gram").join(counts.select("gram").hint("shuffle_hash"), "gram", "left_semi"))
         self.repeated.append(self.work.keep(found.distinct()))
         self.levels.append((1, batch))
 
+    def _all(self) -> DataFrame:
+        first, *more = (array for _, array in self.levels)
+        return reduce(DataFrame.union, more, first)
+
     def _array(self, suffixes: DataFrame) -> DataFrame:
         return self.work.keep(suffixes.repartition("gram").sortWithinPartitions("gram"))
 
     def matches(self) -> DataFrame:
         """All suffixes whose leading bytes occur more than once in the index."""
-        repeated, *more = self.repeated
-        for found in more:
-            repeated = repeated.union(found)
-        suffixes = None
-        for _, array in self.levels:
-            suffixes = array if suffixes is None else suffixes.union(array)
-        return suffixes.join(repeated.distinct(), "gram", "left_semi")
+        return self._all().join(reduce(DataFrame.union, self.repeated).distinct().hint("shuffle_hash"), "gram", "left_semi")
+
+    def drop(self) -> None:
+        self.work.drop(*(array for _, array in self.levels), *self.repeated)
 
 
 def _numbered(documents: DataFrame, doc_id: str, text: str, work: Workspace) -> tuple[DataFrame, int]:
@@ -167,44 +176,49 @@ def _numbered(documents: DataFrame, doc_id: str, text: str, work: Workspace) ->
     return work.keep(ordered.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(place, schema)), parts
 
 
-def _texts(batches: Iterable[pa.RecordBatch], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Joined texts of about ``CHUNK`` bytes, their sizes and places; longer texts come in parts that overlap."""
-    parts: list[bytes] = []
-    places: list[int] = []
+def _texts(batch: pa.RecordBatch, overlap: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Joined texts of about ``CHUNK`` bytes, with each one's size, place and start; longer texts come in parts that overlap."""
+    parts: list[tuple[bytes, int, int]] = []
     held = 0
 
-    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts]), np.array(places, np.int64)
-
-    for batch in batches:
-        for value, at in zip(batch.column(0), batch.column(1).to_pylist()):
-            raw = value.as_py()
-            for start in range(0, max(1, len(raw) - overlap), CHUNK):
-                parts.append(raw[start:start + CHUNK + overlap])
-                places.append(at + start)
-                held += len(parts[-1])
-                if held >= CHUNK:
-                    yield joined()
-                    parts, places, held = [], [], 0
+    def joined() -> tuple[np.ndarray, ...]:
+        texts, places, starts = zip(*parts)
+        return np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts]), np.array(places, np.int64), np.array(starts)
+
+    for value, at in zip(batch.column(0), batch.column(1).to_pylist()):
+        raw = value.as_py()
+        for start in range(0, max(1, len(raw) - overlap), CHUNK):
+            parts.append((raw[start:start + CHUNK + overlap], at, start))
+            held += len(parts[-1][0])
+            if held >= CHUNK:
+                yield joined()
+                parts, held = [], 0
     if parts:
         yield joined()
 
 
 def _suffixes(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """(gram, at, start, size) for each anchor: where the text begins, and the stretch of runs that share the anchor."""
+    """(gram, content, at, start, size) for each anchor: where the text begins, and the stretch of runs that share the anchor."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(1).to_numpy()
-            for data, sizes, places in _texts([batch], length - 1):
-                text, start, size, anchor = anchored_runs(data, sizes, length, gram)
-                at = ids[np.searchsorted(ids, places[text], "right") - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (anchor.view(np.int64), at, (places[text] - at + start).astype(np.int32), size.astype(np.int32))],
-                    ["gram", "at", "start", "size"],
-                )
+            for data, sizes, places, starts in _texts(batch, length - 1):
+                text, first, size, anchor, content = anchored_runs(data, sizes, length, gram)
+                columns = anchor.view(np.int64), content.view(np.int64), places[text], (starts[text] + first).astype(np.int32), size.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["gram", "content", "at", "start", "size"])
+
+    return texts.select("text", "at").mapInArrow(run, "gram bigint, content bigint, at bigint, start int, size int")
 
-    return texts.select("text", "at").mapInArrow(run, "gram bigint, at bigint, start int, size int")
+
+def _with_text(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Adds ``piece``, the bytes of each stretch.  Texts meet lists of places, not one row for each."""
+    fields = [c for c in stretches.columns if c != "at"]
+    lists = stretches.groupBy("at").agg(F.collect_list(F.struct(*fields)).alias("found"))
+
+    def filled(one: Column) -> Column:
+        return F.struct(*(one[c].alias(c) for c in fields), F.substring(F.col("text"), one["start"] + 1, one["size"]).alias("piece"))
+
+    return texts.join(lists, "at").select("at", F.explode(F.transform("found", filled)).alias("one")).select("at", "one.*")
 
 
 def _compare(stretches: DataFrame, length: int) -> DataFrame:
@@ -277,32 +291,27 @@ def cut_repeats(
     Null texts count as empty.  Documents without an id come last; of rows with one id, any may come first, so one of
     several repeated rows keeps its text.  Other columns are not read.
     """
-    work = Workspace(documents.sparkSession, "repeated-text")
+    work = Workspace(documents.sparkSession, "repeated-text", "zstd")
     texts, parts = _numbered(documents, doc_id, text, work)
     index = SuffixArrays(work)
     for batch in range(batches):
         first, last = (parts * b // batches << 40 for b in (batch, batch + 1))
         index.add(_suffixes(texts.where((F.col("at") >= first) & (F.col("at") < last)), length, gram))
-    wanted = index.matches().groupBy("at").agg(F.collect_list(F.struct("gram", "start", "size")).alias("wanted"))
-
-    def piece(suffix: Column) -> Column:
-        return F.struct(suffix["gram"].alias("gram"), suffix["start"].alias("start"), F.substring(F.col("text"), suffix["start"] + 1, suffix["size"]).alias("piece"))
-
-    pieces = texts.join(wanted, "at").select("at", F.explode(F.transform("wanted", piece)).alias("p")).select("at", "p.*")
-    pieces = work.keep(pieces.withColumn("place", F.col("at") + F.col("start")))
-    work.drop(*(array for _, array in index.levels), *index.repeated)
+    matches = work.keep(index.matches().withColumn("place", F.col("at") + F.col("start")))
+    index.drop()
 
     # A stretch that occurs before goes whole.  First occurrences are compared with others that have the same anchor.
-    first = pieces.groupBy("gram", "piece").agg(*(F.min(c).alias(c) for c in ("place", "at")))  # at grows with place
-    first = work.keep(first.withColumn("start", (F.col("place") - F.col("at")).cast("int")))
+    same = ["gram", "content", "size"]  # two hashes of 64 bits
+    first = work.keep(matches.groupBy(*same).agg(*(F.min(c).alias(c) for c in ("place", "at"))))  # at grows with place
+    copies = matches.join(first.select(*same, F.col("place").alias("earliest")).hint("shuffle_hash"), same).where("place > earliest")
+    spans = copies.select("at", F.col("start").cast("long").alias("first"), (F.col("start") + F.col("size")).cast("long").alias("last"))
     several = first.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    rivals = first.join(several, "gram")
-    copies = pieces.join(first.select("gram", "piece", F.col("place").alias("earliest")), ["gram", "piece"]).where("place > earliest")
-    spans = copies.select("at", F.col("start").cast("long").alias("first"), (F.col("start") + F.length("piece")).cast("long").alias("last"))
+    rivals = first.join(several, "gram").select("gram", "at", (F.col("place") - F.col("at")).cast("int").alias("start"), "size", "place", "n")
+    rivals = work.keep(_with_text(texts, rivals))
     spans = spans.union(_compare(rivals.where(F.col("n") <= together), length))
     spans = spans.union(_compare_apart(rivals.where(F.col("n") > together), length))
     spans = work.keep(spans.groupBy("at").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    work.drop(pieces, first)
+    work.drop(matches, first, rivals)
     cut = per_value(lambda: _cut, *_CUT_TYPES)
     done = texts.join(spans, "at", "left").select("doc_id", F.length("text").cast("long").alias("n_bytes"), cut(F.col("text"), F.col("spans")).alias("cut"))
     return done.select("doc_id", "n_bytes", "cut.kept", "cut.spans")

@@ -14,8 +14,9 @@ _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Workspace:
     """A new folder for one run's intermediate tables; ``drop`` removes tables that this object wrote."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, compression: str = "snappy"):
         self.spark = spark
+        self.compression = compression
         self.folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
         self.made: list[tuple[DataFrame, str]] = []
 
@@ -28,7 +29,7 @@ class Workspace:
         before = self.spark.conf.get(_CLEAN_SHUFFLES, "false")
         self.spark.conf.set(_CLEAN_SHUFFLES, "true")
         try:
-            frame.write.parquet(path)
+            frame.write.parquet(path, compression=self.compression)
         finally:
             self.spark.conf.set(_CLEAN_SHUFFLES, before)
         kept = self.spark.read.schema(frame.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardwatch.llm import repeated_text
@@ -54,22 +54,14 @@ def test_cut_repeats_equals_a_plain_search(spark, together):
         assert row.n_bytes == len(texts[row.doc_id].encode())
 
 
-def test_long_texts_are_hashed_in_parts(spark, monkeypatch):
-    line = "".join(random.Random(5).choices("abcdefgh", k=3_000))
-    texts = [line + line[500:900] + "x" * 300, "y" + line[100:2_500]]
-    parts = list(repeated_text._texts([_batch(texts)], 19))
-    assert sum(len(sizes) for _, sizes, _ in parts) == 2
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    texts = [b"x" * 3_700, b"", b"y" * 2_500]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([9_000, 50, 100])], ["text", "at"])
     monkeypatch.setattr(repeated_text, "CHUNK", 256)
-    parts = list(repeated_text._texts([_batch(texts)], 19))
-    runs = {(int(p) + i) for data, sizes, places in parts for n, p in zip(sizes, places) for i in range(n - 19)}
-    assert len(runs) == sum(len(t) - 19 for t in texts)
-
-
-def _batch(texts):
-    import pyarrow as pa
-
-    sizes = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-    return pa.RecordBatch.from_arrays([pa.array([t.encode() for t in texts]), pa.array(sizes)], ["text", "at"])
+    runs = [
+        (int(p), int(s) + i) for data, *rows in repeated_text._texts(batch, 19) for n, p, s in zip(*rows) for i in range(n - 19)
+    ]
+    assert sorted(runs) == [(100, i) for i in range(2_481)] + [(9_000, i) for i in range(3_681)]
 
 
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
