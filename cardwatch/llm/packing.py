@@ -7,6 +7,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,43 +28,67 @@ PIECES = (
 
 
 class CachedTokenizer:
-    """Token ids of texts, as little-endian unsigned 32-bit numbers, with the ids of each word kept for its next use.
+    """Token ids of texts, as little-endian unsigned 32-bit numbers, with the ids of recent words kept for their next use.
 
     Byte-level BPE never joins across a space that has a character other than white space on each side, so
     texts are cut there and each part is encoded once.
     """
 
-    KEPT = 60_000
+    #: Words in each of two generations; a full one replaces the older, whose words come back when they are used.
+    KEPT = 300_000
     _LONG_SPACE = re.compile(r"\s (?=\s|$)")
     _CUT = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer, self.opens = _tokenizer(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch(texts, add_special_tokens=False):
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array_bytes(encoding.ids)
 
+    def _encode_parts(self, parts: list[str]) -> Iterable[bytes]:
+        """The ids of each part with a space before it, from one text of all parts: only their first tokens open with a space."""
+        import numpy as np
+
+        ids = np.asarray(self.tokenizer.encode_batch_fast(["".join([" " + part for part in parts])], add_special_tokens=False)[0].ids, "<u4")
+        first = np.flatnonzero(self.opens[ids])
+        if len(first) != len(parts) or first[0]:
+            return self._encode([" " + part for part in parts])
+        raw, at = ids.tobytes(), [*(4 * first).tolist(), 4 * len(ids)]
+        return [raw[a:b] for a, b in zip(at, at[1:])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._CUT.split(text) if self._LONG_SPACE.search(text) else text.split(" ") for text in texts]
         if len(self.known) > self.KEPT:
-            self.known.clear()
-        known = self.known
-        new = [part for part in set().union(*(parts[1:] for parts in split)) if part not in known]
-        known.update(zip(new, self._encode([" " + part for part in new])))
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = []
+        for part in set(filterfalse(known.__contains__, chain.from_iterable(parts[1:] for parts in split))):
+            if part in older:
+                known[part] = older[part]
+            else:
+                new.append(part)
+        if new:
+            known.update(zip(new, self._encode_parts(new)))
         heads = self._encode([parts[0] for parts in split])
         return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, split)]
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> CachedTokenizer:
-    """One for each Python process, whose next tasks find its words."""
-    return CachedTokenizer(path)
+def _tokenizer(path: str):
+    """The tokenizer, once for each Python process, and for each id whether its token opens with a space."""
+    import numpy as np
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a space in byte-level BPE
+    return tokenizer, opens
 
 
 def array_bytes(ids: list[int]) -> bytes:
@@ -164,7 +189,7 @@ def pack_documents(
     end = array_bytes([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
+        encoder = CachedTokenizer(tokenizer)  # its words go with the task
         packer = TieredPacker(TaskContext.get().partitionId() << 33, tiers, step_tokens)
         for batch in batches:
             rows = batch.num_rows

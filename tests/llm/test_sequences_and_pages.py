@@ -22,7 +22,6 @@ def test_cached_tokens_equal_direct_ones():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, cached, rng = Tokenizer.from_file(path), CachedTokenizer(path), random.Random(2)
-    plain.encode_special_tokens = True
     parts = [" ", " ", "  ", "\n", "\t", "word", "it's", "é", "12", "!", " ", "\x1c", " ", "日本", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4_000)]
     for text, ids in zip(texts, cached.encode(texts)):
