@@ -21,6 +21,10 @@ STEP_TOKENS = 8192
 #: Tokens a task holds back to choose from when it fills gaps.
 POOL_TOKENS = 2_000_000
 
+#: Words in each of two generations that a task keeps with their ids, about 170 bytes each; a full generation replaces
+#: the older one, whose words come back when they are used.
+KEPT_WORDS = 300_000
+
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, window int, step_group bigint"
@@ -34,13 +38,12 @@ class CachedTokenizer:
     texts are cut there and each part is encoded once.
     """
 
-    #: Words in each of two generations; a full one replaces the older, whose words come back when they are used.
-    KEPT = 300_000
     _LONG_SPACE = re.compile(r"\s (?=\s|$)")
     _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = KEPT_WORDS):
         self.tokenizer, self.opens = _tokenizer(path)
+        self.kept = kept
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -61,7 +64,7 @@ class CachedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._CUT.split(text) if self._LONG_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self.known) > self.KEPT:
+        if len(self.known) > self.kept:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new = []
@@ -176,7 +179,7 @@ class TieredPacker:
 
 def pack_documents(
     documents: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text", end_id: int = 0,
-    tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS,
+    tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS, kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """One row for each piece of a document in a training sequence, with the piece's token ids.
 
@@ -184,12 +187,13 @@ def pack_documents(
     after its last token, so a null or empty text is one token.  Every partition is packed by itself, without a
     shuffle: every sequence has a size from ``tiers`` and no padding, but for the last few tokens of a partition,
     which go to sequences of smaller powers of two.  A ``step_group`` holds sequences of one size with
-    ``step_tokens`` tokens in all.  Only id and text are read; repeated rows are packed each.
+    ``step_tokens`` tokens in all.  Fewer ``kept_words`` take less memory and more time, and change no
+    result.  Only id and text are read; repeated rows are packed each.
     """
     end = array_bytes([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedTokenizer(tokenizer)  # its words go with the task
+        encoder = CachedTokenizer(tokenizer, kept_words)  # its words go with the task
         packer = TieredPacker(TaskContext.get().partitionId() << 33, tiers, step_tokens)
         for batch in batches:
             rows = batch.num_rows
