@@ -52,6 +52,20 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, out + "/scored").select("partition", "offset", "tx_id", "probability", "prediction")
 
 
+def publish_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = classifiers.load(saved_model_path(spark, data_dir, "logistic"))
+    out, ckpt = _dirs(spark, data_dir, "live_scores")
+    _run(jobs.publish_scores(sources.stream_source(spark, data_dir), model, out, ckpt))
+    return _read(spark, out).select("source_partition", "source_offset", "topic", "key", "value")
+
+
+def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = classifiers.load(saved_model_path(spark, data_dir, "logistic"))
+    out, ckpt = _dirs(spark, data_dir, "model_metrics")
+    _run(jobs.model_metrics(sources.stream_source(spark, data_dir), model, out, ckpt))
+    return _read(spark, out).select("hour_start", "n_messages", "n_rejected", "n_flagged", "mean_probability")
+
+
 def stream_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, data_dir, "rekey")
     _run(jobs.rekey(sources.stream_source(spark, data_dir), out, ckpt))

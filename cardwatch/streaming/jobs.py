@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwatch.functions import payloads
 from cardwatch.ml import classifiers
 from cardwatch.ml.features import complete_rows
 from cardwatch.streaming import messages as msg
@@ -98,6 +99,45 @@ def score(stream: DataFrame, model: PipelineModel, scored_path: str, topic_path:
     return _batch_folders(outputs, checkpoint, feats, trigger_once)
 
 
+def _scored_and_rest(stream: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
+    """The feature messages that the model can score, with ``probability`` and ``prediction``, and all others."""
+    feats = msg.classify_features(msg.of_topic(stream, msg.FEATURE_TOPIC))
+    usable, incomplete = complete_rows(feats.where(F.col("reason").isNull()))
+    kept = ["partition", "offset", "timestamp", *msg.FEATURE_COLUMNS.values()]
+    return classifiers.score(model, usable, kept), feats.where(F.col("reason").isNotNull()).unionByName(incomplete)
+
+
+def publish_scores(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger_once: bool = True,
+                   sink_format: str = "parquet", sink_options: dict | None = None) -> StreamingQuery:
+    """Every feature message goes to one topic: scored ones to the predictions, under their hour, the rest to the rejects.
+
+    Rows carry their topic, so one sink serves both and its commit log (or the broker) keeps each message once.
+    """
+    scored, rest = _scored_and_rest(stream, model)
+    fields = [(field, F.col(column)) for field, column in msg.FEATURE_COLUMNS.items()]
+    value = payloads.encode_json_value(scored, [*fields, ("probability", F.col("probability")), ("prediction", F.col("prediction"))])
+    source = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    published = scored.select(*source, F.lit(msg.PREDICTION_TOPIC).alias("topic"), payloads.encode_key(F.col("hour")).alias("key"), value.alias("value"))
+    rejected = rest.select(*source, F.lit(msg.REJECT_TOPIC).alias("topic"), "key", "value")
+    return _file_sink(published.union(rejected), path, checkpoint, trigger_once, sink_format=sink_format, sink_options=sink_options)
+
+
+def model_metrics(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Messages, rejects, alarms and mean score for each hour of the broker's clock.
+
+    The state holds a row for each hour and no watermark, so a late message still counts in its own hour.
+    """
+    scored, rest = _scored_and_rest(stream, model)
+    none = F.lit(None).cast("double")
+    both = scored.select("timestamp", "probability", "prediction").union(rest.select("timestamp", none, none))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # hours are counted, as the clock has no zone
+    hour = F.timestamp_add("HOUR", F.timestamp_diff("HOUR", start, F.col("timestamp")), start)
+    hourly = both.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("probability").isNull()).alias("n_rejected"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_flagged"), F.avg("probability").alias("mean_probability"))
+    return running_counts(hourly, path, checkpoint, trigger_once)
+
+
 def rekey(stream: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     return _file_sink(msg.hour_key(msg.of_topic(stream, msg.FEATURE_TOPIC)), path, checkpoint, trigger_once)
 

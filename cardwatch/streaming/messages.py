@@ -14,6 +14,7 @@ from cardwatch.schemas import FEATURE_PAYLOAD_FIELDS
 
 FEATURE_TOPIC = "features"
 PREDICTION_TOPIC = "predictions"
+REJECT_TOPIC = "rejects"
 CLICK_TOPIC = "clicks"
 
 # Payload field -> column of the prepared table.

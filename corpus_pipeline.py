@@ -49,7 +49,8 @@ def hide_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents in training sequences; the tokenizer is found in the folder TOKENIZER_DIR."""
-    return packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # executors still hold memory of the stages before
+    return packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), kept_words=30_000)
 
 
 STAGES = [
