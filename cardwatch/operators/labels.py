@@ -23,8 +23,8 @@ AMOUNT_FACTOR = 5.0
 
 
 def normalised_windows(incidents: DataFrame) -> DataFrame:
-    """Incidents with ``kind`` trimmed and lower-cased; unknown kinds dropped."""
-    kind = F.lower(F.trim(F.col("kind")))
+    """Incidents with ``kind`` in lower case and without white space around it; unknown kinds dropped."""
+    kind = F.lower(F.regexp_replace("kind", r"^\s+|\s+$", ""))
     return incidents.withColumn("kind", kind).where(F.col("kind").isin("terminal", "customer"))
 
 

@@ -222,8 +222,9 @@ def retrain_by_period(spark: SparkSession, data_dir: str, start: str = "2018-06-
     areas = metrics.curve_areas(preds, by=by).select(
         *by, "n", F.col("pr_auc").alias("valid_pr_auc"), F.col("roc_auc").alias("valid_roc_auc"))
     sizes = spark.createDataFrame([(w, int(n_train[w])) for w in done], "window_start date, n_train bigint")
-    report = sizes.join(f1, by).join(areas, by).select(
-        "window_start", "n_train", F.col("n").alias("n_valid"), "valid_f1", "valid_pr_auc", "valid_roc_auc"
+    # a window may have no validation rows to rate
+    report = sizes.join(f1, by, "left").join(areas, by, "left").select(
+        "window_start", "n_train", F.coalesce("n", F.lit(0)).alias("n_valid"), "valid_f1", "valid_pr_auc", "valid_roc_auc"
     )
     report.write.mode("overwrite").parquet(f"{base}/report")
     report = spark.read.parquet(f"{base}/report")

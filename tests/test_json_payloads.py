@@ -9,7 +9,7 @@ from cardwatch.plans import messaging
 from cardwatch.streaming import messages
 
 GOOD = ['{"hour": 13}', ' {"hour": 1.50}\n', '{"hour": 1e3, "a": [1.0, {"b": 2}]}', '{"hour": "7 \\" 8, 9"}', '{"hour": null}', "{}",
-        '{"note": "costs 5, or {6}", "hour": -0.10}', '{"a": {"hour": 3}}', '{"hour": {"b": 2}}']
+        '\n\t{"hour": 7}', '{"note": "costs 5, or {6}", "hour": -0.10}', '{"a": {"hour": 3}}', '{"hour": {"b": 2}}']
 BAD = ['{"hour": 13}] xyz', '{"hour": 13}} xyz', '{"hour": 13} xyz', '{"hour": 13},{"hour": 14}', '[{"hour": 1}]', "{'hour': 1}",
        '{"hour": 1', '{"hour": NaN}', '{"hour": 01}', '{"hour": 13}, "a": 1', "13", "", '"{}"', '{"hour": 1}]}', None]
 
@@ -23,7 +23,7 @@ def test_only_whole_json_objects_count(spark):
 def test_fields_keep_their_spelling(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(GOOD + BAD)], "i int, text string")
     got = [r.hour for r in payloads.json_field_literals(frame, F.col("text"), ["hour"]).orderBy("i").select("_fields.hour").collect()]
-    assert got == ["13", "1.50", "1e3", '7 " 8, 9', None, None, "-0.10", None, '{"b":2}'] + [None] * len(BAD)
+    assert got == ["13", "1.50", "1e3", '7 " 8, 9', None, None, "7", "-0.10", None, '{"b":2}'] + [None] * len(BAD)
 
 
 def test_messages_are_rekeyed_by_the_literal_hour(spark):

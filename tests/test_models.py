@@ -95,3 +95,14 @@ def test_each_window_has_its_own_run_record(spark, sf_small):
     recorded = runs.read_runs(spark, config.job_dir(spark, sf_small, "retrain_by_period") + "/runs")
     found = {(r.run_name, r.value) for r in recorded.where("metric = 'n_valid'").collect()}
     assert len(report) > 1 and found == {(f"logistic {r.window_start}", float(r.n_valid)) for r in report}
+
+
+def test_a_period_without_validation_rows_keeps_its_row(spark, sf_small, scratch):
+    tx = spark.read.parquet(f"{sf_small}/card_tx.parquet").where("tx_datetime >= '2018-07-15' AND tx_datetime < '2018-07-29'")
+    split = modelling.train_valid_split(spark, sf_small).select("tx_id", "split")
+    tx.join(split, "tx_id").where("tx_datetime < '2018-07-22' OR split = 'train'").select(tx.columns).write.parquet(f"{scratch}/card_tx.parquet")
+    for name in ("customers", "terminals"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    first, second = modelling.retrain_by_period(spark, scratch, start="2018-07-15").orderBy("window_start").collect()
+    assert first.n_valid > 0 and first.valid_roc_auc is not None
+    assert second.n_train > 0 and (second.n_valid, second.valid_f1, second.valid_pr_auc) == (0, None, None)

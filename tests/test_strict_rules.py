@@ -82,3 +82,10 @@ def test_streams_read_a_table_of_one_file_or_of_many(spark, copied, scratch):
         query = stream_source(spark, folder).writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
         query.awaitTermination(120)
         assert spark.table(name).count() == rows.count()
+
+
+def test_kinds_lose_all_white_space_around_them(spark):
+    from cardwatch.operators.labels import normalised_windows
+
+    frame = spark.createDataFrame([("\tTerminal\n",), (" CUSTOMER ",), ("ter minal",), (None,)], "kind string")
+    assert sorted(r.kind for r in normalised_windows(frame).collect()) == ["customer", "terminal"]
