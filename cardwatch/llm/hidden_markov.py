@@ -25,8 +25,10 @@ HELD_WORDS = 200_000
 CLASSES = 64
 #: Whole texts from which the passes over all texts start.
 FIRST_TEXTS = 400
+#: The training texts are dealt into so many parts; the model is updated after each.
+PARTS = 4
 #: Training ends when a pass over all texts raises the log10 likelihood by less than this a token.
-LEAST_GAIN = 1e-5
+LEAST_GAIN = 4e-4
 SEGMENT = 64
 
 
@@ -163,20 +165,26 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _train(work: Workspace, texts: DataFrame, vocabulary, frequency: np.ndarray, states: int) -> HiddenMarkovModel:
-    """Baum-Welch passes over all texts, whose counts Spark adds up, until the likelihood stops rising."""
+    """Baum-Welch passes over all texts, whose counts Spark adds up, until the likelihood hardly rises.
+
+    The model is updated after each part of the texts, from that part's new counts and the last ones of the others, so
+    a pass gains what two or three passes with one update each would.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = vocabulary.value
+        held, made = vocabulary.value, TaskContext.get().partitionId()
         for batch in batches:
             split = map(words, batch.column(1).to_pylist())
             encoded = [held.symbols(t, held.ranks(t)).astype(np.uint16).tobytes() for t in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary())], ["id", "symbols"])
+            part = pa.array((made + np.arange(len(encoded))) % PARTS, pa.int32())
+            made += len(encoded)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary()), part], ["id", "symbols", "part"])
 
     def segments(column) -> np.ndarray:
         return _segments(np.frombuffer(raw, np.uint16) for raw in column.to_pylist())
 
     size = vocabulary.value.size
-    encoded = work.keep(texts.select("id", "text").mapInArrow(encode, "id bigint, symbols binary"))
+    encoded = work.keep(texts.select("id", "text").mapInArrow(encode, "id bigint, symbols binary, part int"), "part")
     model = HiddenMarkovModel.fresh(states, frequency)
     first = encoded.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(FIRST_TEXTS).select("symbols").toArrow().column(0)
     if not len(first):
@@ -185,33 +193,39 @@ def _train(work: Workspace, texts: DataFrame, vocabulary, frequency: np.ndarray,
     for _ in range(25):
         model = HiddenMarkovModel.of(*_add_up(model, sample)[:3], frequency)
     columns = [f"s{k}" for k in range(states)]
-    before = -np.inf
-    while True:
+
+    def counts(part: int) -> np.ndarray:
+        """Rows: the symbols' counts, then one of moves for each state, the starts, the likelihood and the tokens."""
         shared = work.spark.sparkContext.broadcast(model)
 
-        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
                 if batch.num_rows:
-                    part = _add_up(shared.value, segments(batch.column(0)))
-                    total = [a + b for a, b in zip(total, part)] if total else part
+                    found = _add_up(shared.value, segments(batch.column(0)))
+                    total = [a + b for a, b in zip(total, found)] if total else found
             if total:
                 start, move, emit, likelihood = total
-                # rows: the symbols' counts, then one of moves for each state, the starts, the likelihood and the tokens
                 table = np.concatenate([emit, move, start[None], np.full((1, states), likelihood), np.full((1, states), emit.sum())])
                 used = np.flatnonzero(table.any(1))
                 yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in table[used].T)], ["at", *columns])
 
-        summed = work.keep(
-            encoded.select("symbols").mapInArrow(run, "at bigint, " + ", ".join(f"{c} double" for c in columns))
-            .groupBy("at").agg(*(F.sum(c).alias(c) for c in columns))
+        found = (
+            encoded.where(F.col("part") == part).select("symbols").mapInArrow(run, "at bigint, " + ", ".join(f"{c} double" for c in columns))
+            .groupBy("at").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()  # a row for each symbol
         )
-        found = summed.toArrow()
-        work.drop(summed)
         shared.destroy()
         table = np.zeros((size + states + 3, states))
         table[found.column(0).to_numpy()] = np.stack([found.column(c).to_numpy() for c in columns], 1)
-        model = HiddenMarkovModel.of(table[-3], table[size:-3], table[:size], frequency)
+        return table
+
+    latest: dict[int, np.ndarray] = {}
+    before = -np.inf
+    while True:
+        for part in range(PARTS):
+            latest[part] = counts(part)
+            table = sum(latest.values())
+            model = HiddenMarkovModel.of(table[-3], table[size:-3], table[:size], frequency)
         likelihood = table[-2, 0] / table[-1, 0]
         if likelihood - before < LEAST_GAIN:
             work.drop(encoded)

@@ -20,16 +20,17 @@ class Workspace:
         self.folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
         self.made: list[tuple[DataFrame, str]] = []
 
-    def keep(self, frame: DataFrame) -> DataFrame:
+    def keep(self, frame: DataFrame, *by: str) -> DataFrame:
         """Writes ``frame`` as Parquet and reads it back: later steps survive lost executors without recomputing it.
 
-        The shuffle files of the write go as soon as it ends, for nothing reads them again.
+        The shuffle files of the write go as soon as it ends, for nothing reads them again.  Rows get a folder for each
+        value of the columns ``by``, which come last in ``frame``.
         """
         path = f"{self.folder}/{len(self.made)}"
         before = self.spark.conf.get(_CLEAN_SHUFFLES, "false")
         self.spark.conf.set(_CLEAN_SHUFFLES, "true")
         try:
-            frame.write.parquet(path, compression=self.compression)
+            frame.write.parquet(path, partitionBy=by or None, compression=self.compression)
         finally:
             self.spark.conf.set(_CLEAN_SHUFFLES, before)
         kept = self.spark.read.schema(frame.schema).parquet(path)
