@@ -48,13 +48,16 @@ def complete_rows(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prepared.where(ok), prepared.where(~ok)
 
 
-def number_assembler(output: str = "numbers") -> VectorAssembler:
-    return VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol=output)
+def number_assembler(output: str = "numbers", more: tuple[str, ...] = ()) -> VectorAssembler:
+    return VectorAssembler(inputCols=[*NUMERIC_FEATURES, *more], outputCol=output)
 
 
-def feature_stages(spark: SparkSession, scaled: bool = True) -> list:
-    """Stages from prepared columns to a ``features`` vector; the scaler is fitted with the model."""
-    stages = [calendar_encoder(spark), number_assembler("numbers")]
+def feature_stages(spark: SparkSession, scaled: bool = True, more: tuple[str, ...] = ()) -> list:
+    """Stages from prepared columns to a ``features`` vector; the scaler is fitted with the model.
+
+    ``more`` names further numeric columns, which take the last slots.
+    """
+    stages = [calendar_encoder(spark), number_assembler("numbers", more)]
     last = "numbers"
     if scaled:
         stages.append(MinMaxScaler(inputCol="numbers", outputCol="scaled"))

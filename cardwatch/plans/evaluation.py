@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from cardwatch import config
 from cardwatch.evaluation import bootstrap, metrics
+from cardwatch.ml import runs
 from cardwatch.sources import csv as csv_io
 from cardwatch.sources.tables import read_table
 
@@ -153,9 +154,53 @@ def bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.interval(bootstrap_f1(spark, data_dir))
 
 
+def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prediction files, written anew and read back, with model and run from the folder names."""
+    folder = config.job_dir(spark, data_dir, "predictions_csv")
+    export_predictions(spark, data_dir, out_dir=folder)
+    return csv_io.csv_scan(spark, folder, PREDICTION_EXPORT)
+
+
+def _log_verdicts(verdicts: DataFrame, run_name: Column, folder: str) -> DataFrame:
+    """Keeps the verdicts as a table and appends the p-value and verdict of each to the run records."""
+    spark = verdicts.sparkSession
+    verdicts.write.mode("overwrite").parquet(f"{folder}/verdicts")
+    verdicts = spark.read.schema(verdicts.schema).parquet(f"{folder}/verdicts")
+    both = F.explode(F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in ("p_value", "reject"))))
+    long = verdicts.select(run_name.alias("run_name"), both.alias("m")).select("run_name", "m.*")
+    runs.append_run(runs.long_metrics_to_record(long, F.col("run_name"), "forest", {"task": "t-test against logistic"}), f"{folder}/runs")
+    return verdicts
+
+
 def bootstrap_ttest(spark: SparkSession, data_dir: str, alpha: float = bootstrap.ALPHA) -> DataFrame:
-    """Forest against logistic model on replicate F1; the verdict is logged by the caller's logger."""
-    return bootstrap.pooled_t_test(bootstrap_f1(spark, data_dir), "model", "f1", "logistic", "forest", alpha)
+    """Forest against logistic model on the replicate F1 of their exported predictions; logs p-value and verdict."""
+    verdict = bootstrap.pooled_t_test(bootstrap.bootstrap_f1(_exported(spark, data_dir)), "model", "f1", "logistic", "forest", alpha)
+    return _log_verdicts(verdict, F.lit("all runs"), config.job_dir(spark, data_dir, "bootstrap_ttest"))
+
+
+def compare_prediction_exports(spark: SparkSession, data_dir: str, alpha: float = bootstrap.ALPHA) -> DataFrame:
+    """For each batch, whether the forest beats the logistic model, from the two runs' exported predictions.
+
+    Replicates are drawn from each run's confusion counts, so their cost does not grow with the exported rows.  A batch
+    with a run of one model only has no row.
+    """
+    batch = F.expr("substring(run_name, length(model) + 2)")  # a run is named by its model and batch
+    rows = _exported(spark, data_dir).where(F.col("model").isin("logistic", "forest"))
+    size = rows.groupBy("run_name").agg(F.first("model").alias("model"), F.count(F.lit(1)).alias("n"))
+    drawn = bootstrap.bootstrap_f1_multinomial(rows, group="run_name").groupBy("run_name").agg(
+        F.avg("f1").alias("mean"), F.var_samp("f1").alias("var"))
+    found = size.join(metrics.f1_binary(rows, by=("run_name",)).select("run_name", "f1"), "run_name").join(drawn, "run_name")
+    found = found.withColumn("batch", batch)
+
+    def side(model: str, tag: str) -> DataFrame:
+        return found.where(F.col("model") == model).select("batch", *(F.col(c).alias(f"{c}_{tag}") for c in ("n", "f1", "mean", "var")))
+
+    pairs = side("logistic", "a").join(side("forest", "b"), "batch").withColumnsRenamed({"n_a": "rows_a", "n_b": "rows_b"})
+    replicates = F.lit(bootstrap.REPLICATES)  # the test compares replicates, not exported rows
+    verdicts = bootstrap.with_t_test(pairs.withColumns({"n_a": replicates, "n_b": replicates}), alpha).select(
+        "batch", F.col("rows_a").alias("n_a"), F.col("rows_b").alias("n_b"), "f1_a", "f1_b", "mean_a", "mean_b", "var_a", "var_b",
+        "t", "p_value", "reject")
+    return _log_verdicts(verdicts, F.col("batch"), config.job_dir(spark, data_dir, "compared_exports"))
 
 
 def metric_density(spark: SparkSession, data_dir: str) -> DataFrame:
