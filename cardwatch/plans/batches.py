@@ -86,18 +86,20 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def export_batch_csv(spark: SparkSession, data_dir: str, batch: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
-    """Write a batch's payments, cards and terminals as CSV with a header; return the payments read back.
+    """Write a batch's payments, and the cards and terminals that they name, as CSV with a header.
 
-    One folder per batch; dimensions are written whole beside each batch, as the
-    batch's consumers expect all three files together.
+    Each of the three tables has one folder per batch, so exporting one batch again replaces only its files.  Returns
+    the payments read back.
     """
     out_dir = out_dir or config.job_dir(spark, data_dir, "csv_batches")
     tx = read_table(spark, data_dir, "card_tx")
     if batch is not None:
         tx = tx.where(F.col("batch_name") == F.lit(batch))
     csv_io.csv_sink(tx, f"{out_dir}/transactions", partition_by=["batch_name"], whole=batch is None)
-    csv_io.csv_sink(read_table(spark, data_dir, "customers"), f"{out_dir}/customers")
-    csv_io.csv_sink(read_table(spark, data_dir, "terminals"), f"{out_dir}/terminals")
+    for name, key in (("customers", "customer_id"), ("terminals", "terminal_id")):
+        named = tx.select("batch_name", key).distinct()
+        own = read_table(spark, data_dir, name)
+        csv_io.csv_sink(own.join(named, key).select(*own.columns, "batch_name"), f"{out_dir}/{name}", partition_by=["batch_name"], whole=batch is None)
     back = csv_io.csv_scan(spark, f"{out_dir}/transactions", CARD_TX)
     if batch is not None:
         back = back.where(F.col("batch_name") == F.lit(batch))

@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from cardwatch import config
 from cardwatch.evaluation import bootstrap, metrics
 from cardwatch.ml import runs
+from cardwatch.operators import labels
+from cardwatch.plans.preparation import payment_hot_keys
 from cardwatch.sources import csv as csv_io
 from cardwatch.sources.tables import read_table
 
@@ -99,6 +101,27 @@ def daily_review_list(spark: SparkSession, data_dir: str, k: int = 100, out_dir:
     return spark.read.schema(lists.schema).parquet(out_dir).select(*lists.columns)
 
 
+def fraud_caught_by_cause(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Frauds and their money by cause, and how much of both is on cards that the model's daily lists name.
+
+    The cause is a reported window of the card, else one of the terminal, else a high amount.  Only payments that are
+    frauds are matched against the reports.
+    """
+    scored = _scores(spark, data_dir).where(F.col("probability").isNotNull() & (F.col("tx_fraud") == 1))
+    frauds = scored.select("model", "tx_id", "customer_id", F.to_date("tx_datetime").alias("day")).distinct()
+    tx = read_table(spark, data_dir, "card_tx").select("tx_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount")
+    tx = tx.join(frauds.select("tx_id").distinct(), "tx_id", "semi").distinct()
+    matches = labels.incident_matches(tx, read_table(spark, data_dir, "incidents"), payment_hot_keys(spark, data_dir))
+    reported = matches.groupBy("tx_id").agg(F.min("kind").alias("kind"))  # 'customer' sorts before 'terminal'
+    cause = F.coalesce("kind", F.when(F.col("tx_amount") > labels.HIGH_AMOUNT, "amount").otherwise("other"))
+    caused = tx.join(reported, "tx_id", "left").select("tx_id", "tx_amount", cause.alias("cause"))
+    listed = daily_review_list(spark, data_dir, k).select("model", "day", "customer_id", F.lit(True).alias("listed"))
+    found = frauds.join(caused, "tx_id").join(listed, ["model", "day", "customer_id"], "left")
+    return found.groupBy("model", "cause").agg(
+        F.count(F.lit(1)).alias("n_fraud"), F.count("listed").alias("n_caught"), F.sum("tx_amount").alias("fraud_amount"),
+        F.coalesce(F.sum(F.when(F.col("listed"), F.col("tx_amount"))), F.lit(0.0)).alias("caught_amount"))
+
+
 def review_productivity_gain(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """How many times more defrauded cards k checks a day find by each model's ranking than by picking cards blindly."""
     scores = _scores(spark, data_dir)
@@ -125,6 +148,23 @@ FROM ranked r JOIN scored_tx s ON s.model = r.model AND s.customer_id = r.custom
 WHERE rank <= 100 GROUP BY ALL
 """
 
+# Reference SQL of the frauds that lists of 100 cards catch, by cause.
+CAUGHT_BY_CAUSE_SQL = _RANKED_CARDS_SQL + """,
+frauds AS (SELECT DISTINCT model, tx_id, customer_id, tx_datetime::DATE AS day FROM scored_tx WHERE probability IS NOT NULL AND tx_fraud = 1),
+tx AS (SELECT DISTINCT tx_id, customer_id, terminal_id, tx_datetime::DATE AS day, tx_amount FROM card_tx),
+w AS (SELECT lower(trim(kind)) AS kind, entity_id, start_date, end_date FROM incidents),
+causes AS (
+  SELECT tx_id, tx_amount, CASE
+    WHEN EXISTS (SELECT 1 FROM w WHERE kind = 'customer' AND entity_id = customer_id AND day >= start_date AND day < end_date) THEN 'customer'
+    WHEN EXISTS (SELECT 1 FROM w WHERE kind = 'terminal' AND entity_id = terminal_id AND day >= start_date AND day < end_date) THEN 'terminal'
+    WHEN tx_amount > 220 THEN 'amount' ELSE 'other' END AS cause
+  FROM tx WHERE tx_id IN (SELECT tx_id FROM frauds))
+SELECT f.model, cause, count(*) AS n_fraud, count(*) FILTER (rank <= 100) AS n_caught, sum(tx_amount) AS fraud_amount,
+       coalesce(sum(tx_amount) FILTER (rank <= 100), 0) AS caught_amount
+FROM frauds f JOIN causes USING (tx_id) JOIN ranked r ON r.model = f.model AND r.day = f.day AND r.customer_id = f.customer_id
+GROUP BY ALL
+"""
+
 # Reference SQL of the gain of 100 ranked checks a day over blind ones.
 PRODUCTIVITY_GAIN_SQL = _RANKED_CARDS_SQL + """,
 days AS (
