@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import Workspace
@@ -16,6 +16,10 @@ from cardwatch.llm.storage import Workspace
 #: A 64-bit code is cut into so many segments of equal width.
 SEGMENTS = 4
 WIDTH = 64 // SEGMENTS
+#: Distinct codes that are indexed and searched together.
+BLOCK = 1 << 18
+#: Queries that one row takes to a block.
+ASKED = 2_048
 
 
 def binary_codes(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", seed: int = 11) -> DataFrame:
@@ -41,59 +45,96 @@ def binary_codes(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "e
     return rows.where("id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)").mapInArrow(run, "id bigint, code bigint")
 
 
-def _segment(code: str, segment: str) -> Column:
-    return F.expr(f"CAST(shiftrightunsigned({code}, {segment} * {WIDTH}) & {(1 << WIDTH) - 1} AS INT)")
+@cache
+def _changes(radius: int) -> np.ndarray:
+    """All segment values with ``radius`` bits set."""
+    return np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), radius)], np.int64)
+
+
+class CodeIndex:
+    """Tables of the segment values of distinct codes."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.tables = []
+        for segment in range(SEGMENTS):
+            values = self._value(codes, segment)
+            starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << WIDTH))])
+            self.tables.append((np.argsort(values, kind="stable"), starts))
+
+    @staticmethod
+    def _value(codes: np.ndarray, segment: int) -> np.ndarray:
+        return (codes >> np.uint64(segment * WIDTH) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
+
+    def nearest(self, query: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and distances of the ``k`` nearest codes; ties go to the first place.
+
+        One segment at a time is looked up at one more changed bit.  A code not found by then differs from the query in
+        each segment by more bits than were tried there, so the search ends once the kth distance is below their sum.
+        """
+        k = min(k, len(self.codes))
+        best = np.empty(0, np.int64)  # distance and place in one number
+        for step in range(SEGMENTS * (WIDTH + 1)):
+            radius, segment = divmod(step, SEGMENTS)
+            order, starts = self.tables[segment]
+            values = _changes(radius) ^ self._value(query, segment)
+            first, size = starts[values], starts[values + 1] - starts[values]
+            ends = np.cumsum(size)
+            places = order[np.arange(ends[-1]) + np.repeat(first - ends + size, size)]
+            found = np.bitwise_count(self.codes[places] ^ query).astype(np.int64) << 32 | places
+            if len(best) == k:
+                found = found[found < best[-1]]
+            best = np.unique(np.concatenate([best, found]))[:k]
+            if len(best) == k and (k == len(self.codes) or best[-1] >> 32 <= step):
+                break
+        return best & 0xFFFFFFFF, best >> 32
+
+
+def _search(k: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, asked in zip(batch.column("codes"), batch.column("queries")):
+                codes = block.values.field("code").to_numpy()
+                firsts = block.values.field("first").to_numpy()
+                index = CodeIndex(codes.view(np.uint64))
+                queries = asked.values.to_numpy()
+                found = [index.nearest(query, k) for query in queries.view(np.uint64)]
+                places = np.concatenate([places for places, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(queries, [len(places) for places, _ in found])), pa.array(codes[places]), pa.array(firsts[places]),
+                     pa.array(np.concatenate([distances for _, distances in found]).astype(np.int32))],
+                    ["query", "code", "first", "distance"],
+                )
+
+    return run
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, neighbour_id, distance): for each of ``queries`` the ``k`` nearest others of ``codes`` (id, code).
 
-    Ties go to the smaller id; with fewer than ``k`` others, all are returned.  Step r looks up, for each segment of
-    an open query, all values at r changed bits.  Codes within ``SEGMENTS * (r + 1) - 1`` bits agree with the query
-    to r bits in some segment, so a query is closed once its kth neighbour is within that distance.  Equal codes are
-    one entry with its k + 1 smallest ids, which is all that any result can need.
+    Ties go to the smaller id; with fewer than ``k`` others, all are returned.  Equal codes are one entry with its k + 1
+    smallest ids, which is all that any result can need.  The entries are dealt into blocks of about ``BLOCK``; every
+    query is looked up in the index of each block, and only the nearest entries of a block become rows.
     """
     work = Workspace(codes.sparkSession, "hamming-search")
     ranked = codes.distinct().withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id")))
     entries = work.keep(ranked.where(F.col("n") <= k + 1).groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    index = work.keep(
-        entries.select("code", F.col("ids")[0].alias("first"), F.size("ids").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("segment"))
-        .select("segment", _segment("code", "segment").alias("value"), "code", "first", "n")
-    )
     asked = work.keep(queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct())
-    still = work.keep(asked.select("query").distinct())
-    nearest, closed = None, []
-    for radius in range(WIDTH + 1):
-        masks = np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), radius)], np.int32)
-
-        def probe(batches: Iterable[pa.RecordBatch], masks=masks) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for code in batch.column(0).to_pylist():
-                    for segment in range(SEGMENTS):
-                        value = code >> (segment * WIDTH) & ((1 << WIDTH) - 1)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(masks), code)), pa.array(np.full(len(masks), segment, np.int32)), pa.array(masks ^ np.int32(value))],
-                            ["query", "segment", "value"],
-                        )
-
-        seen = (
-            still.mapInArrow(probe, "query bigint, segment int, value int").join(index, ["segment", "value"])
-            .select("query", "code", "first", "n", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        )
-        if nearest is not None:
-            seen = seen.union(nearest.join(still, "query").select(*seen.columns))
-        # Each code stands for its smallest id, so the k + 1 first codes hold the k first ids besides the query itself.
-        place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first"))
-        nearest = work.keep(seen.distinct().withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
-        within = F.when(F.col("distance") <= SEGMENTS * (radius + 1) - 1, F.col("n")).otherwise(0)
-        covered = nearest.groupBy("query").agg(F.sum(within).alias("ids")).where(F.col("ids") > k).select("query")
-        done = work.keep(covered if radius < WIDTH else still)
-        closed.append(nearest.join(done, "query").select("query", "code", "distance"))
-        still = work.keep(still.join(done, "query", "left_anti"))
-        if still.isEmpty():
-            break
+
+    def dealt(frame: DataFrame, code: str, size: int) -> DataFrame:
+        parts = -(-frame.count() // size) or 1
+        return frame.withColumn("part", F.pmod(F.xxhash64(code), F.lit(parts)))
+
+    entry = F.struct(F.col("ids")[0].alias("first"), "code")  # in the order of the smallest ids, so that places settle ties
+    blocks = dealt(entries, "code", BLOCK).groupBy("part").agg(F.sort_array(F.collect_list(entry)).alias("codes")).select("codes")
+    lists = dealt(asked.select("query").distinct(), "query", ASKED).groupBy("part").agg(F.collect_list("query").alias("queries")).select("queries")
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each code stands for its smallest id, so the k + 1 first codes hold the k first ids besides the query itself.
+    found = blocks.crossJoin(F.broadcast(lists)).repartition(tasks).mapInArrow(_search(k + 1), "query bigint, code bigint, first bigint, distance int")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first"))
+    nearest = work.keep(found.withColumn("place", place).where(F.col("place") <= k + 1).select("query", "code", "distance"))
     pairs = (
-        asked.join(reduce(DataFrame.union, closed), "query").join(entries, "code")
+        asked.join(nearest, "query").join(entries, "code")
         .select("query_id", F.explode("ids").alias("neighbour_id"), "distance").where("query_id <> neighbour_id")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))

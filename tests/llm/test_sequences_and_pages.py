@@ -98,6 +98,26 @@ def test_nearest_codes_equal_brute_force(spark):
             assert sorted(found[i]) == [(rank, *pair) for rank, pair in enumerate(every[:5], 1)]
 
 
+def test_neighbours_come_from_all_blocks_and_only_the_nearest_are_rows(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "BLOCK", 100)
+    monkeypatch.setattr(hamming_search, "ASKED", 3)
+    rng = random.Random(4)
+    codes = {i: rng.getrandbits(64) - (1 << 63) for i in range(700)}
+    frame = spark.createDataFrame(list(codes.items()), "id long, code long")
+    got = {(r.query_id, r.rank): (r.distance, r.neighbour_id) for r in hamming_search.nearest_codes(frame, frame.where("id % 100 = 0"), 4).collect()}
+    for i in range(0, 700, 100):
+        every = sorted((bin((codes[i] ^ other) & (1 << 64) - 1).count("1"), j) for j, other in codes.items() if j != i)
+        assert [got[i, rank] for rank in range(1, 5)] == every[:4]
+    assert len(got) == 28
+
+
+def test_neighbours_of_few_or_no_codes(spark):
+    few = spark.createDataFrame([(1, 0), (2, -1), (3, 0)], "id long, code long")
+    rows = hamming_search.nearest_codes(few, few.where("id = 1")).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 3, 0), (1, 2, 2, 64)]
+    assert hamming_search.nearest_codes(few.where("false"), few.where("false")).count() == 0
+
+
 def test_layout_of_lists_tables_and_hidden_parts(spark):
     page = (
         "<title>no</title><p>One <b>two</b>\n three<p hidden>no<ul><li>a<li>b<ol start=3><li>x</ol></ul>"
