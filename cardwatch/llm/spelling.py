@@ -100,7 +100,9 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = chosen.select("word", "size", F.col("c.last").alias("last"), F.explode("c.pivots").alias("g"))
     pivots = pivots.select("word", "size", "last", "g.place").select("word", "size", "last", sides("word").alias("s"))
     pivots = pivots.select("word", "last", "s.side", "s.part", F.explode(F.array(*(F.col("size") + i for i in (-1, 0, 1)))).alias("size"))
-    found = pivots.join(prefix.select("near", "size", "near_last", "s.*"), ["side", "part", "size"]).where("last <= near_last and word <> near")
+    # Words take little room as a file, but their parts are many times larger: too large to send whole to every task.
+    parts = prefix.select("near", "size", "near_last", "s.*").hint("merge")
+    found = pivots.join(parts, ["side", "part", "size"]).where("last <= near_last and word <> near")
     found = found.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
     return found.union(found.select("near", "word")).distinct()
 
@@ -118,10 +120,10 @@ def spelling_variants(
         raise ValueError("words need four letters for two disjoint bigrams, and forms must be commoner than their variants")
     work = Workspace(documents.sparkSession, "spelling-variants")
     words = work.keep(count_words(documents, text).where((F.length("word") >= least_letters) & (F.col("n") >= least_count)))
-    pairs = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     leads = F.coalesce(-F.col("best.less") >= times * F.col("n"), F.lit(False))
-    listed = work.keep(words.join(best, "word", "left").select(
+    listed = work.keep(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(leads, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(leads, -F.col("best.less")).alias("form_n"),
     ))
@@ -129,8 +131,8 @@ def spelling_variants(
     ways = listed.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         on = ways.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = work.keep(ways.join(on, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        further = work.keep(ways.join(on.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         ways = further.select("word", "root")
         if further.where("moved").isEmpty():
             break
-    return listed.join(ways, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return listed.join(ways.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

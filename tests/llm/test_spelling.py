@@ -55,3 +55,13 @@ def test_pivots_are_the_cheapest_disjoint_pair():
 def test_no_words_at_all(spark):
     empty = spark.range(0).select(F.lit("x").alias("text"))
     assert spelling.spelling_variants(empty).count() == 0
+
+
+def test_no_join_sends_all_words_to_every_task(spark):
+    words = spark.createDataFrame([("letter",), ("lettre",), ("latter",)], "word string")
+    near = spelling.near_words(words)
+    assert sorted(map(tuple, near.collect())) == [("latter", "letter"), ("letter", "latter")]
+    documents = spark.createDataFrame([("letter latter " * 6,)], "text string")
+    for frame in (near, spelling.spelling_variants(documents)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
