@@ -4,7 +4,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from cardwatch.functions import calendar, money, payloads
-from cardwatch.functions.hashing import keyed_uniform
+from cardwatch.functions.hashing import keyed_uniform, numbered_uniforms
 
 
 def py_u(*parts):
@@ -81,3 +81,11 @@ def test_json_field_literals_keep_text_as_written(spark):
     rows = parsed.select(*[F.col(f"_fields.{k}").alias(k) for k in ("ts", "user_id", "x", "missing")]).collect()
     assert tuple(rows[0]) == ("2018-06-17T01:53:11", "7", "13.0", None)
     assert tuple(rows[1]) == (None, None, None, None)
+
+
+def test_draws_of_numbered_texts_match_the_hash():
+    for text in ("42:boot:forest:7", "x" * 47, "é" * 40, "y" * 130):
+        for first, count in ((0, 120), (10_000, 10_000), (1_230_000, 40)):
+            draws = numbered_uniforms(text, first, count)
+            assert len(draws) == count
+            assert all(draws[i] == py_u(text, first + i) for i in range(0, count, 37))
