@@ -1,5 +1,7 @@
+import hashlib
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
@@ -106,3 +108,24 @@ def test_a_period_without_validation_rows_keeps_its_row(spark, sf_small, scratch
     first, second = modelling.retrain_by_period(spark, scratch, start="2018-07-15").orderBy("window_start").collect()
     assert first.n_valid > 0 and first.valid_roc_auc is not None
     assert second.n_train > 0 and (second.n_valid, second.valid_f1, second.valid_pr_auc) == (0, None, None)
+
+
+def test_compared_models_have_the_interval_of_jointly_drawn_rows(spark, sf_small):
+    row = modelling.compare_models(spark, sf_small, replicates=30).first()
+    read = lambda kind: spark.read.parquet(config.job_dir(spark, sf_small, f"models/{kind}") + "/validation_scores")
+    scored = {r.tx_id: [r.tx_fraud, r.prediction] for r in read("logistic").collect()}
+    for r in read("forest").collect():
+        scored[r.tx_id].append(r.prediction)
+    rows = [scored[i] for i in sorted(scored)]
+
+    def f1(drawn, at):
+        hits = sum(r[0] == 1 and r[at] == 1 for r in drawn)
+        wrong = sum((r[0] == 1) != (r[at] == 1) for r in drawn)
+        return 2 * hits / (2 * hits + wrong) if hits + wrong else 0.0
+
+    differences = []
+    for b in range(30):
+        draws = (int(hashlib.md5(f"42:pair:paired:{b}:{j}".encode()).hexdigest()[:13], 16) for j in range(len(rows)))
+        drawn = [rows[int(len(rows) * ((h + 0.5) / 2**52))] for h in draws]
+        differences.append(f1(drawn, 2) - f1(drawn, 1))
+    assert [row.diff_low, row.diff_high] == pytest.approx(list(np.percentile(differences, [2.5, 97.5])))
