@@ -110,7 +110,8 @@ def fraud_caught_by_cause(spark: SparkSession, data_dir: str, k: int = 100) -> D
     scored = _scores(spark, data_dir).where(F.col("probability").isNotNull() & (F.col("tx_fraud") == 1))
     frauds = scored.select("model", "tx_id", "customer_id", F.to_date("tx_datetime").alias("day")).distinct()
     tx = read_table(spark, data_dir, "card_tx").select("tx_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount")
-    tx = tx.join(frauds.select("tx_id").distinct(), "tx_id", "semi").distinct()
+    config.checkpoint_root(spark)
+    tx = tx.join(frauds.select("tx_id").distinct(), "tx_id", "semi").distinct().checkpoint()  # few rows, read several times
     matches = labels.incident_matches(tx, read_table(spark, data_dir, "incidents"), payment_hot_keys(spark, data_dir))
     reported = matches.groupBy("tx_id").agg(F.min("kind").alias("kind"))  # 'customer' sorts before 'terminal'
     cause = F.coalesce("kind", F.when(F.col("tx_amount") > labels.HIGH_AMOUNT, "amount").otherwise("other"))

@@ -15,6 +15,11 @@ def test_frauds_caught_equal_their_reference_sql(spark, data_root, k, size):
     assert_rows_close(got, duck(folder).execute(evaluation.CAUGHT_BY_CAUSE_SQL.replace("rank <= 100", f"rank <= {k}")).fetchall())
 
 
+def test_payments_of_frauds_are_looked_up_once(spark, sf_small):
+    plan = evaluation.fraud_caught_by_cause(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "card_tx.parquet" not in plan  # the few rows found are kept
+
+
 def test_each_batch_is_exported_with_its_own_cards_and_terminals(spark, sf_small, scratch):
     stored = spark.read.parquet(f"{sf_small}/card_tx.parquet")
     back = batches.export_batch_csv(spark, sf_small, out_dir=scratch)
