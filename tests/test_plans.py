@@ -50,3 +50,9 @@ def test_hot_card_is_joined_apart(spark, sf_mid):
     assert hot, "the stored payments have a card with a large share of the rows"
     plan = _plan(preparation.prepared_frame(spark, sf_mid))
     assert "Union" in plan and str(hot[0]) in plan
+
+
+def test_terminals_are_brought_together_before_their_sketches(spark, sf_small):
+    from cardwatch.plans import profiling
+
+    assert "REPARTITION_BY_COL" in _plan(profiling.approx_distinct_cards_per_terminal(spark, sf_small))
