@@ -90,6 +90,7 @@ def skew_safe_join(
     hot: list | None = None,
     stats: DataFrame | None = None,
     small_unique: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys joined separately.
 
@@ -97,16 +98,21 @@ def skew_safe_join(
     (default ``big``), which may be a cheaper frame with the same key distribution,
     such as the raw table before deduplication.  When ``small`` has one row per key
     (``small_unique``), its hot part holds at most as many rows as there are hot
-    keys and is broadcast without counting it first.
+    keys and is broadcast without counting it first.  With ``distinct`` equal rows of
+    ``big`` count once; they are removed where the join needs them, so one shuffle serves both.
     """
     if hot is None:
         hot = hot_keys(stats if stats is not None else big, key)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.repartition(key).distinct() if distinct else rows
+
     if not hot:
-        return big.join(small, key, how)
+        return placed(big).join(small, key, how)
     is_hot = F.col(key).isin(hot)
-    cold = big.where(F.coalesce(~is_hot, F.lit(True))).join(small, key, how)
+    cold = placed(big.where(F.coalesce(~is_hot, F.lit(True)))).join(small, key, how)
     small_hot = small.where(is_hot)
-    big_hot = big.where(is_hot)
+    big_hot = big.where(is_hot).distinct() if distinct else big.where(is_hot)
     if small_unique or small_hot.count() <= HOT_BROADCAST_ROWS:
         warm = big_hot.join(F.broadcast(small_hot), key, how)
     else:
@@ -120,18 +126,19 @@ def skew_safe_join(
 
 
 def enrich(tx: DataFrame, customers: DataFrame, terminals: DataFrame, how: str = "left",
-           stats: DataFrame | None = None, hot: dict | None = None) -> DataFrame:
+           stats: DataFrame | None = None, hot: dict | None = None, distinct: bool = False) -> DataFrame:
     """Payments with their card's and terminal's attributes (J1 with ``how="left"``, J2 with ``"inner"``).
 
     Dimension rows are resolved to one per id first (exact repeats once, conflicting
-    ids nulled) so a join never multiplies payments.
+    ids nulled) so a join never multiplies payments.  With ``distinct`` equal payments
+    count once.  Terminals come first: they add fewer columns to what the second join shuffles.
     """
     cust = resolve_dimension(customers, "customer_id")
     term = resolve_dimension(terminals, "terminal_id")
     if hot is None:
         hot = hot_keys_by_column(stats if stats is not None else tx, ["customer_id", "terminal_id"])
-    with_cust = skew_safe_join(tx, cust, "customer_id", how, hot=hot["customer_id"], small_unique=True)
-    return skew_safe_join(with_cust, term, "terminal_id", how, hot=hot["terminal_id"], small_unique=True)
+    with_term = skew_safe_join(tx, term, "terminal_id", how, hot=hot["terminal_id"], small_unique=True, distinct=distinct)
+    return skew_safe_join(with_term, cust, "customer_id", how, hot=hot["customer_id"], small_unique=True)
 
 
 def radius_pairs(

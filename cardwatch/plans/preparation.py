@@ -45,15 +45,13 @@ def prepared_frame(spark: SparkSession, data_dir: str, batch: str | None = None,
     ``day_of_week`` (Sunday 1) and ``hour`` of the payment time.  Nothing is rounded
     or cleaned.
     """
-    raw = raw_payments(spark, data_dir, batch)
-    # rows equal in tx_id are exact copies of one delivery
-    tx = dedupe_by_key(raw, "tx_id", exact_copies=True)
     enriched = joins.enrich(
-        tx,
+        raw_payments(spark, data_dir, batch),
         read_table(spark, data_dir, "customers"),
         read_table(spark, data_dir, "terminals"),
         how="left",
         hot=payment_hot_keys(spark, data_dir),
+        distinct=True,  # rows equal in tx_id are exact copies of one delivery
     )
     out = enriched.withColumn("day_of_week", calendar.day_of_week(F.col("tx_datetime"))).withColumn(
         "hour", calendar.hour_of_day(F.col("tx_datetime"))

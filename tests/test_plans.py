@@ -52,6 +52,16 @@ def test_hot_card_is_joined_apart(spark, sf_mid):
     assert "Union" in plan and str(hot[0]) in plan
 
 
+def test_copies_are_removed_where_the_terminals_join(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(preparation.prepared_frame(spark, sf_small).where("customer_id = 4000000005 AND terminal_id = 7000000004"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(tx_id" not in plan
+
+
 def test_terminals_are_brought_together_before_their_sketches(spark, sf_small):
     from cardwatch.plans import profiling
 
