@@ -45,8 +45,9 @@ def prepared_frame(spark: SparkSession, data_dir: str, batch: str | None = None,
     ``day_of_week`` (Sunday 1) and ``hour`` of the payment time.  Nothing is rounded
     or cleaned.
     """
+    used = ["tx_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud"] + (["batch_name"] if keep_batch else [])
     enriched = joins.enrich(
-        raw_payments(spark, data_dir, batch),
+        raw_payments(spark, data_dir, batch).select(*used),
         read_table(spark, data_dir, "customers"),
         read_table(spark, data_dir, "terminals"),
         how="left",

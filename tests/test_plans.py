@@ -66,3 +66,8 @@ def test_terminals_are_brought_together_before_their_sketches(spark, sf_small):
     from cardwatch.plans import profiling
 
     assert "REPARTITION_BY_COL" in _plan(profiling.approx_distinct_cards_per_terminal(spark, sf_small))
+
+
+def test_prepared_payments_carry_no_unused_columns(spark, sf_small):
+    plan = _plan(preparation.prepared_frame(spark, sf_small))
+    assert "tx_time_seconds" not in plan and "batch_name" not in plan
