@@ -47,10 +47,11 @@ def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows as stored and distinct transactions per batch, plus a whole-table row (batch null).
 
     Copies of a transaction arrive in the same batch, so the per-batch distinct counts
-    are counted from (batch, tx_id) pairs and the total from tx_id alone; both come
-    from one rollup over a partially aggregated pair table.
+    are counted from (batch, tx_id) pairs and the total from tx_id alone.  One shuffle by
+    tx_id serves both; its number of partitions is fixed, as merged ones would make large hash tables.
     """
     tx = read_table(spark, data_dir, "card_tx").select("batch_name", "tx_id")
+    tx = tx.repartition(ordering.partitions(tx), "tx_id")
     pairs = tx.groupBy("batch_name", "tx_id").agg(F.count(F.lit(1)).alias("_copies"))
     per_batch = pairs.groupBy("batch_name").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("distinct_tx")

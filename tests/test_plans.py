@@ -1,5 +1,7 @@
 """Physical plans keep the properties that matter at scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cardwatch.plans import batches, geo, labelling, preparation
@@ -71,3 +73,8 @@ def test_terminals_are_brought_together_before_their_sketches(spark, sf_small):
 def test_prepared_payments_carry_no_unused_columns(spark, sf_small):
     plan = _plan(preparation.prepared_frame(spark, sf_small))
     assert "tx_time_seconds" not in plan and "batch_name" not in plan
+
+
+def test_row_counts_shuffle_payments_by_transaction_only(spark, sf_small):
+    plan = _plan(batches.batch_row_counts(spark, sf_small))
+    assert "Exchange hashpartitioning(tx_id" in plan and not re.search(r"Exchange hashpartitioning\(batch_name#\d+, tx_id", plan)
