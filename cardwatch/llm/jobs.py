@@ -119,7 +119,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, as read back from newly written web archives: its payload's size and digest, and whose payload it repeats."""
     folder = Workspace(spark, "web-archive").folder
-    warc.archive_pages(_table(spark, data_dir, "pages"), folder)
+    warc.archive_pages(_table(spark, data_dir, "pages"), folder, compression="gzip")
     return warc.read_pages(spark, folder)
 
 

@@ -3,12 +3,14 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import hamming_search, warc
+from cardwatch import config
+from cardwatch.llm import hamming_search, jobs, warc
 from cardwatch.llm.hidden_markov import HiddenMarkovModel, score_texts
 from cardwatch.llm.html_text import html_to_text, render_pages
 from cardwatch.llm.packing import CachedTokenizer, pack_documents
@@ -158,3 +160,15 @@ def test_archives_keep_equal_payloads_once(spark, scratch, compression):
     revisits = warc.read_warc(spark, scratch + "/a").where("record_type = 'revisit'")
     assert revisits.count() == 6
     assert "record_type" not in revisits._jdf.queryExecution().executedPlan().toString().split("Filter")[-1].split("BatchScan")[0].replace("isnotnull(record_type", "")
+
+
+def test_archived_pages_take_less_room_than_their_payloads(spark, tmp_path):
+    html = "<html><body>" + "<p>A paragraph of the page, much like the others.</p>" * 40
+    pages = [(i, f"http://site.test/{i}", f"{html}{i}") for i in range(50)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    root = Path(config.checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("web-archive-*"))
+    assert {r.record_type for r in jobs.archived_pages(spark, str(tmp_path)).collect()} == {"response"}
+    folder, = set(root.glob("web-archive-*")) - before
+    archives = [path for path in folder.iterdir() if path.name[0] != "."]
+    assert archives and sum(path.stat().st_size for path in archives) < sum(len(p[2]) for p in pages) / 2
