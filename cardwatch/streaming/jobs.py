@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.functions import payloads
 from cardwatch.ml import classifiers
 from cardwatch.ml.features import complete_rows
+from cardwatch.schemas import NUMERIC_FEATURES
 from cardwatch.streaming import messages as msg
 
 
@@ -99,12 +100,20 @@ def score(stream: DataFrame, model: PipelineModel, scored_path: str, topic_path:
     return _batch_folders(outputs, checkpoint, feats, trigger_once)
 
 
-def _scored_and_rest(stream: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
-    """The feature messages that the model can score, with ``probability`` and ``prediction``, and all others."""
+def _scored(stream: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every feature message with ``probability`` and ``prediction``, both null where the model cannot score it.
+
+    All messages take one way, so that each payload is parsed once: the model sees zeros in place of an unusable message.
+    """
     feats = msg.classify_features(msg.of_topic(stream, msg.FEATURE_TOPIC))
-    usable, incomplete = complete_rows(feats.where(F.col("reason").isNull()))
-    kept = ["partition", "offset", "timestamp", *msg.FEATURE_COLUMNS.values()]
-    return classifiers.score(model, usable, kept), feats.where(F.col("reason").isNotNull()).unionByName(incomplete)
+    inputs = [*NUMERIC_FEATURES, "hour", "day_of_week"]
+    usable = F.col("reason").isNull()
+    for name in inputs:
+        usable = usable & F.col(name).isNotNull()
+    feats = feats.withColumn("usable", usable)
+    filled = feats.withColumns({name: F.when(F.col("usable"), F.col(name)).otherwise(F.lit(0)) for name in inputs})
+    scored = classifiers.score(model, filled, ["partition", "offset", "timestamp", "key", "value", "usable", *msg.FEATURE_COLUMNS.values()])
+    return scored.withColumns({name: F.when(F.col("usable"), F.col(name)) for name in ("probability", "prediction")})
 
 
 def publish_scores(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger_once: bool = True,
@@ -113,13 +122,17 @@ def publish_scores(stream: DataFrame, model: PipelineModel, path: str, checkpoin
 
     Rows carry their topic, so one sink serves both and its commit log (or the broker) keeps each message once.
     """
-    scored, rest = _scored_and_rest(stream, model)
+    scored = _scored(stream, model)
     fields = [(field, F.col(column)) for field, column in msg.FEATURE_COLUMNS.items()]
     value = payloads.encode_json_value(scored, [*fields, ("probability", F.col("probability")), ("prediction", F.col("prediction"))])
-    source = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
-    published = scored.select(*source, F.lit(msg.PREDICTION_TOPIC).alias("topic"), payloads.encode_key(F.col("hour")).alias("key"), value.alias("value"))
-    rejected = rest.select(*source, F.lit(msg.REJECT_TOPIC).alias("topic"), "key", "value")
-    return _file_sink(published.union(rejected), path, checkpoint, trigger_once, sink_format=sink_format, sink_options=sink_options)
+    usable = F.col("usable")
+    published = scored.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.when(usable, msg.PREDICTION_TOPIC).otherwise(msg.REJECT_TOPIC).alias("topic"),
+        F.when(usable, payloads.encode_key(F.col("hour"))).otherwise(F.col("key")).alias("key"),
+        F.when(usable, value).otherwise(F.col("value")).alias("value"),
+    )
+    return _file_sink(published, path, checkpoint, trigger_once, sink_format=sink_format, sink_options=sink_options)
 
 
 def model_metrics(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -127,12 +140,9 @@ def model_metrics(stream: DataFrame, model: PipelineModel, path: str, checkpoint
 
     The state holds a row for each hour and no watermark, so a late message still counts in its own hour.
     """
-    scored, rest = _scored_and_rest(stream, model)
-    none = F.lit(None).cast("double")
-    both = scored.select("timestamp", "probability", "prediction").union(rest.select("timestamp", none, none))
     start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # hours are counted, as the clock has no zone
     hour = F.timestamp_add("HOUR", F.timestamp_diff("HOUR", start, F.col("timestamp")), start)
-    hourly = both.groupBy(hour.alias("hour_start")).agg(
+    hourly = _scored(stream, model).groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("probability").isNull()).alias("n_rejected"),
         F.count_if(F.col("prediction") == 1.0).alias("n_flagged"), F.avg("probability").alias("mean_probability"))
     return running_counts(hourly, path, checkpoint, trigger_once)

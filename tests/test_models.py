@@ -4,6 +4,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from cardwatch import config
@@ -129,3 +130,17 @@ def test_compared_models_have_the_interval_of_jointly_drawn_rows(spark, sf_small
         drawn = [rows[int(len(rows) * ((h + 0.5) / 2**52))] for h in draws]
         differences.append(f1(drawn, 2) - f1(drawn, 1))
     assert [row.diff_low, row.diff_high] == pytest.approx(list(np.percentile(differences, [2.5, 97.5])))
+
+
+def test_a_task_trains_on_a_bounded_share_of_the_rows(spark, sf_small, monkeypatch):
+    class Seen(LogisticRegression):
+        def fit(self, table):
+            shares.extend(table.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+            return super().fit(table)
+
+    shares = []
+    monkeypatch.setattr(classifiers, "TASK_ROWS", 500)
+    train = modelling.model_input(spark, sf_small).where("split = 'train'").coalesce(1)
+    predictor = Seen(featuresCol="features", labelCol="tx_fraud", maxIter=1)
+    classifiers.fit(Pipeline(stages=feature_stages(spark) + [predictor]), train)
+    assert sum(shares) == train.count() > 3000 and max(shares) < 1000
