@@ -158,6 +158,22 @@ def test_shared_curve_gives_both_areas(spark):
     assert r.n == 6
 
 
+def test_scores_of_a_curve_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return i % 2 / 1
+
+    rows = spark.range(100).select(F.lit("m").alias("model"), (F.col("id") % 3 == 0).cast("int").alias("tx_fraud"), score("id").alias("probability"))
+    assert metrics.curve_areas(rows.where("probability >= 0")).first().n == 100
+    once = calls.value
+    calls.value = 0
+    rows.where("probability >= 0").groupBy("probability").count().collect()
+    assert once == calls.value
+
+
 def test_density_draws_the_replicates_once(spark, sf_small):
     from cardwatch.plans import evaluation
 
