@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions import payloads
 from cardwatch.ml import classifiers
-from cardwatch.ml.features import complete_rows
 from cardwatch.schemas import NUMERIC_FEATURES
 from cardwatch.streaming import messages as msg
 
@@ -75,29 +74,29 @@ def score(stream: DataFrame, model: PipelineModel, scored_path: str, topic_path:
           checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Score good feature messages with a loaded pipeline; publish JSON predictions with the tx id.
 
-    Messages with a null number, hour or weekday go to the rejects folder.
+    Messages with a null number, hour or weekday go to the rejects folder.  Each message is parsed and scored once, and
+    the outputs are told apart afterwards: a filter on what was parsed would have every payload parsed again.
     """
-    feats = msg.classify_features(msg.of_topic(stream, msg.FEATURE_TOPIC)).where(F.col("reason").isNull())
+    lacking = F.col("reason").isNull() & ~F.col("usable")
+    messages = _scored(stream, model).select(
+        "partition", "offset", "tx_id", "probability", "prediction", "usable", lacking.alias("lacking"), F.when(lacking, F.col("raw")).alias("raw"))
 
     def scored(batch: DataFrame) -> DataFrame:
-        ok, _ = complete_rows(batch)
-        return classifiers.score(model, ok, ["partition", "offset", "tx_id"])
+        return batch.where("usable").select("partition", "offset", "tx_id", "probability", "prediction")
 
     def published(batch: DataFrame) -> DataFrame:
-        rows = scored(batch)
         value = F.to_json(F.struct("tx_id", "probability", "prediction"))
-        return rows.select(
+        return scored(batch).select(
             F.lit(msg.PREDICTION_TOPIC).alias("topic"), F.col("tx_id").cast("string").cast("binary").alias("key"),
             F.encode(value, "UTF-8").alias("value"), F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
         )
 
     def rejected(batch: DataFrame) -> DataFrame:
-        _, bad = complete_rows(batch)
-        return bad.select("partition", "offset", "raw")
+        return batch.where("lacking").select("partition", "offset", "raw")
 
     outputs = {scored_path: scored, topic_path: published, rejects_path: rejected}
-    return _batch_folders(outputs, checkpoint, feats, trigger_once)
+    return _batch_folders(outputs, checkpoint, messages, trigger_once)
 
 
 def _scored(stream: DataFrame, model: PipelineModel) -> DataFrame:
@@ -112,7 +111,7 @@ def _scored(stream: DataFrame, model: PipelineModel) -> DataFrame:
         usable = usable & F.col(name).isNotNull()
     feats = feats.withColumn("usable", usable)
     filled = feats.withColumns({name: F.when(F.col("usable"), F.col(name)).otherwise(F.lit(0)) for name in inputs})
-    scored = classifiers.score(model, filled, ["partition", "offset", "timestamp", "key", "value", "usable", *msg.FEATURE_COLUMNS.values()])
+    scored = classifiers.score(model, filled, ["partition", "offset", "timestamp", "key", "value", "raw", "reason", "usable", *msg.FEATURE_COLUMNS.values()])
     return scored.withColumns({name: F.when(F.col("usable"), F.col(name)) for name in ("probability", "prediction")})
 
 

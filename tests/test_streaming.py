@@ -107,3 +107,29 @@ def test_stream_score_matches_table_scoring_across_a_restart(spark, sf_small, sc
     assert all(abs(streamed[k].probability - batch[k].probability) < 1e-12 for k in batch)
     topic = spark.read.parquet(scratch + "/topic")
     assert topic.count() == len(batch)
+
+
+def test_stream_score_scores_each_message_once(spark, sf_small, scratch):
+    from cardwatch.ml import classifiers
+    from cardwatch.plans import modelling
+
+    loaded = classifiers.load(modelling.saved_model_path(spark, sf_small, "logistic"))
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counted:
+        """The model, with a count of the rows that it gets."""
+
+        def transform(self, rows):
+            from pyspark.sql import functions as F
+
+            def count(value: float) -> float:
+                scored.add(1)
+                return value
+
+            counted = F.udf(count, "double").asNondeterministic()
+            return loaded.transform(rows.withColumn("tx_amount", counted(F.col("tx_amount").cast("double"))))
+
+    jobs.score(sources.stream_source(spark, sf_small), Counted(), scratch + "/scored", scratch + "/topic", scratch + "/rejects",
+               scratch + "/ckpt").awaitTermination()
+    sent = spark.read.parquet(sf_small + "/tx_messages.parquet").where("topic = 'features'").count()
+    assert 0 < spark.read.parquet(scratch + "/scored").count() <= scored.value <= sent
