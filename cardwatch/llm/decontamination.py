@@ -18,6 +18,8 @@ BLOCK_WORDS = 1_000_000
 _SPAN = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 _FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("spans", pa.list_(_SPAN))])
 _FOUND_SQL = "struct<n_words:bigint,n_hit:bigint,items:array<bigint>,spans:array<struct<first:int,last:int>>>"
+_CUT = pa.struct([*_FOUND, ("text", pa.binary())])
+_CUT_SQL = f"{_FOUND_SQL[:-1]},text:binary>"
 
 
 class ItemAutomaton:
@@ -155,8 +157,20 @@ def mark_contamination(
     already named ``contamination`` is replaced.  A null or empty text has no words and no hits; a null or
     empty item matches nothing; hits of items without an id count, but list no id.
     """
+    return _marked(documents, items, text, item_id, item_text, window, block_words)
+
+
+def _marked(
+    documents: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
+    window: int = WINDOW, block_words: int = BLOCK_WORDS, cut: bool = False,
+) -> DataFrame:
+    """``documents`` with ``contamination``; with ``cut``, it also has the text without the spans, or null if there are none.
+
+    Texts are searched and cut in one call, as each further Python step of a task takes a process of its own.
+    """
     spark = documents.sparkSession
-    out = documents.withColumn("contamination", F.lit(None).cast(_FOUND_SQL))
+    kind, kind_sql = (_CUT, _CUT_SQL) if cut else (_FOUND, _FOUND_SQL)
+    out = documents.withColumn("contamination", F.lit(None).cast(kind_sql))
     for number, block in enumerate(_blocks(items, item_id, item_text, block_words)):
         if number:
             checkpoint_root(spark)
@@ -172,14 +186,15 @@ def mark_contamination(
                 if before:
                     spans = _merged([*spans, *((s["first"], s["last"]) for s in before["spans"])])
                     found |= set(before["items"])
-                return {
-                    "n_words": len(document), "n_hit": sum(last - first for first, last in spans), "items": sorted(found),
-                    "spans": [{"first": first, "last": last} for first, last in spans],
-                }
+                marks = [{"first": first, "last": last} for first, last in spans]
+                result = {"n_words": len(document), "n_hit": sum(last - first for first, last in spans), "items": sorted(found), "spans": marks}
+                return result | {"text": _cut(raw, marks) if marks else None} if cut else result
 
             return find
 
-        out = out.withColumn("contamination", per_value(make, _FOUND, _FOUND_SQL)(utf8(text), F.col("contamination")))
+        # a filter on what is found would otherwise have every text searched twice
+        search = per_value(make, kind, kind_sql, once=True)
+        out = out.withColumn("contamination", search(utf8(text), F.col("contamination")))
     return out
 
 
@@ -216,11 +231,10 @@ def remove_contamination(
     A document of whose words more than ``max_coverage`` were hit is dropped whole.  Others keep all their
     columns and, if nothing was found, their exact text.  Limits and odd rows as in ``mark_contamination``.
     """
-    marked = mark_contamination(documents, items, text=text, **options)
+    marked = _marked(documents, items, text, cut=True, **options)
     found = F.col("contamination")
-    cut = per_value(lambda: lambda raw, spans: _cut(raw, spans) if spans else raw, pa.binary(), "binary")
     return (
         marked.where(found["n_hit"] <= F.lit(max_coverage) * found["n_words"])
-        .withColumn(text, F.when(found["n_hit"] > 0, cut(utf8(text), found["spans"]).cast("string")).otherwise(F.col(text)))
+        .withColumn(text, F.coalesce(found["text"].cast("string"), F.col(text)))
         .drop("contamination")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as regex_parser
@@ -202,19 +203,25 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int64()), ("las
 _SPANS_SQL = "array<struct<kind:string,first:bigint,last:bigint>>"
 
 
-def scan_secrets(documents: DataFrame, *, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``documents`` with a column ``secrets``: kind, first character and end of each secret in the whole text.
-
-    Needs no shuffle.  Null and empty texts have an empty list; other columns pass through unread and
-    repeated rows stay; a column already named ``secrets`` is replaced.
-    """
+def _finder(rules: tuple[Rule, ...]) -> Callable[[], Callable[[bytes | None], list[dict]]]:
+    """What a task calls once to get the function that finds secrets in a text."""
     automaton = SignAutomaton([rule.sign for rule in rules])
 
     def make():
         compiled = [(rule.kind, re.compile(rule.pattern), rule.least) for rule in rules]
         return lambda raw: find_secrets(raw, automaton, compiled)
 
-    return documents.withColumn("secrets", per_value(make, _SPANS, _SPANS_SQL)(utf8(text)))
+    return make
+
+
+def scan_secrets(documents: DataFrame, *, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``documents`` with a column ``secrets``: kind, first character and end of each secret in the whole text.
+
+    Needs no shuffle.  Null and empty texts have an empty list; other columns pass through unread and
+    repeated rows stay; a column already named ``secrets`` is replaced.
+    """
+    find = _finder(rules)
+    return documents.withColumn("secrets", per_value(find, _SPANS, _SPANS_SQL)(utf8(text)))
 
 
 def _redact(text: str, spans: list[dict]) -> str:
@@ -231,9 +238,16 @@ def redact_secrets(documents: DataFrame, *, text: str = "text", rules: tuple[Rul
 
     Texts without a secret stay exactly as they are.  Odd rows as in ``scan_secrets``.
     """
-    replace = per_value(lambda: lambda value, spans: value if value is None else _redact(value, spans), pa.string(), "string")
-    return (
-        scan_secrets(documents, text=text, rules=rules)
-        .withColumn(text, F.when(F.size("secrets") > 0, replace(F.col(text), F.col("secrets"))).otherwise(F.col(text)))
-        .drop("secrets")
-    )
+    finder = _finder(rules)
+
+    def make():
+        find = finder()
+
+        def redacted(raw: bytes | None) -> str | None:
+            spans = find(raw)
+            return _redact(raw.decode(), spans) if spans else None
+
+        return redacted
+
+    # found and replaced in one call: each further Python step of a task takes a process of its own
+    return documents.withColumn(text, F.coalesce(per_value(make, pa.string(), "string")(utf8(text)), F.col(text))).drop("secrets")

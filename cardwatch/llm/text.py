@@ -35,8 +35,11 @@ def utf8(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
 
 
-def per_value(make: Callable[[], Callable[..., Any]], arrow_type: pa.DataType, spark_type: str) -> Callable[..., Column]:
-    """A column function that calls ``make()`` once per task and the function it returns on each row's values."""
+def per_value(make: Callable[[], Callable[..., Any]], arrow_type: pa.DataType, spark_type: str, once: bool = False) -> Callable[..., Column]:
+    """A column function that calls ``make()`` once per task and the function it returns on each row's values.
+
+    ``once`` keeps Spark from calling it again for each filter on the result.
+    """
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         call = make()
@@ -48,4 +51,5 @@ def per_value(make: Callable[[], Callable[..., Any]], arrow_type: pa.DataType, s
             ])
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, spark_type)
+    column = F.arrow_udf(run, spark_type)
+    return column.asNondeterministic() if once else column

@@ -45,6 +45,14 @@ def test_passages_are_cut_in_one_or_many_blocks(spark):
     assert decontamination.mark_contamination(documents, items.limit(0)).where("contamination.n_hit > 0").count() == 0
 
 
+def test_texts_are_searched_and_changed_in_one_python_step(spark):
+    """Each further step of a task takes a Python process of its own, which keeps its memory."""
+    documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "b c")], "item_id long, text string")
+    for changed in (decontamination.remove_contamination(documents, items), secret_scan.redact_secrets(documents)):
+        assert changed._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 # made-up credentials for the test
 _PARTS = ["token", "PASSWORD", "api_key", "apikey", ": ", "=", '"', "'", " ", "abcdef123456", "AKIA", "ABCDEFGH12345678", "deadbeefdeadbeef", "é", "\n", "short"]
 
